@@ -109,3 +109,26 @@ def test_poll_count_monitor_matches_batch_and_survives_restart(spark, tmp_path):
     streamed = monitors.read_poll_counts(spark, path)
     batch = monitors.poll_count_partials(msgs)
     assert _rows(streamed) == _rows(batch)
+
+
+def test_replay_statistics_match_day_by_day_batches(spark, tmp_path):
+    from gridrev.operators.changes import replay_statistics
+    from gridrev.operators.readings import valid_readings
+
+    bronze = _bronze(spark).select(*READING_COLUMNS)
+    silver = str(tmp_path / "silver")
+    apply = silver_batch(spark, silver)
+    dated = valid_readings(bronze).withColumn("d", F.to_date("fetched_at_ts"))
+    days = [r.d for r in dated.select("d").distinct().orderBy("d").collect()]
+    seen, expected = set(), []
+    for i, day in enumerate(days):
+        batch = dated.where(F.col("d") == day)
+        keys = {r.event_id for r in batch.select("event_id").distinct().collect()}
+        apply(batch.select(*READING_COLUMNS), i)
+        expected.append((day, batch.count(), len(keys - seen), len(keys & seen), len(seen | keys)))
+        seen |= keys
+        assert spark.read.parquet(silver).count() == len(seen)
+    got = [tuple(r) for r in replay_statistics(bronze).orderBy("batch_date").collect()]
+    assert got == expected
+    final = spark.read.parquet(silver).select(*STATE_COLUMNS)
+    assert _rows(final) == _rows(bronze_latest(bronze))
