@@ -10,13 +10,9 @@ NULL instead of an error.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted shapes, with every digit written as 9: date, 'T', hours and minutes,
-# optional seconds with up to six fraction digits, then 'Z' or a signed hh:mm
-# offset.  The same shapes as the regular expression
-# ^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})$
-_SECONDS = [""] + [":99"] + [":99." + "9" * n for n in range(1, 7)]
-_ZONES = ["Z", "+99:99", "-99:99"]
-TIME_TEXT_SHAPES = [f"9999-99-99T99:99{s}{z}" for s in _SECONDS for z in _ZONES]
+# Accepted shape: date, 'T', hours and minutes, optional seconds with up to six
+# fraction digits, then 'Z' or a signed hh:mm offset.
+TIME_TEXT_REGEX = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})$"
 
 # Output formats: fetch stamps always carry six fraction digits.
 FETCH_STAMP_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
@@ -31,14 +27,13 @@ def _col(c):
 def parse_utc(text) -> Column:
     """Parse a time text to a timestamp; other texts and impossible dates give NULL.
 
-    The shape is checked by mapping digits to 9 and looking the result up in
-    the accepted shapes; minute-only texts get ``:00`` seconds; Spark's
-    string-to-timestamp cast then reads the instant and its offset and
-    rejects impossible dates and times.  Both steps are plain expressions
-    inside generated code.
+    The shape is checked by a regular expression; minute-only texts get
+    ``:00`` seconds; Spark's string-to-timestamp cast then reads the instant
+    and its offset and rejects impossible dates and times.  Both steps are
+    plain expressions inside generated code.
     """
     t = _col(text)
-    shaped = F.translate(t, "0123456789", "9999999999").isin(*TIME_TEXT_SHAPES)
+    shaped = t.rlike(TIME_TEXT_REGEX)
     with_seconds = F.when(F.substring(t, 17, 1) == ":", t).otherwise(
         F.concat(F.substring(t, 1, 16), F.lit(":00"), F.substring(t, 17, 8))
     )

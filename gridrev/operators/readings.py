@@ -38,14 +38,18 @@ REASONS = ["all_null", "missing_key", "missing_bounds", "missing_fetch", "bad_bo
 
 
 def with_parsed_times(df: DataFrame) -> DataFrame:
-    """Add ``fetched_at_ts``, ``window_start`` and ``window_end`` parsed from the texts."""
-    return df.withColumns(
-        {
-            "fetched_at_ts": parse_utc("fetched_at"),
-            "window_start": parse_utc("from_ts"),
-            "window_end": parse_utc("to_ts"),
-        }
+    """Add ``fetched_at_ts``, ``window_start`` and ``window_end`` parsed from the texts.
+
+    The parsed values come out of a one-row generator, so a later filter on
+    them cannot be pushed below the parse and make Spark parse every text a
+    second time.
+    """
+    parsed = F.struct(
+        parse_utc("fetched_at").alias("fetched_at_ts"),
+        parse_utc("from_ts").alias("window_start"),
+        parse_utc("to_ts").alias("window_end"),
     )
+    return df.select("*", F.inline(F.array(parsed)))
 
 
 def is_valid() -> Column:
