@@ -82,7 +82,7 @@ def actual_change_log(bronze: DataFrame) -> DataFrame:
 
     Exact repeated rows count once.
     """
-    v = valid_readings(bronze).dropDuplicates(READING_COLUMNS)
+    v = valid_readings(bronze).select(*ORDER_COLUMNS, "event_id").dropDuplicates(READING_COLUMNS)
     scanned = ordered_scan(
         v, group=["event_id"], order=ORDER_COLUMNS, bucket=_fetch_day(), prev=True
     )
@@ -91,7 +91,12 @@ def actual_change_log(bronze: DataFrame) -> DataFrame:
         *ORDER_COLUMNS, "event_id", prev_actual.alias("previous_actual"), F.lit(1).alias("_one")
     )
     numbered = ordered_scan(
-        emitted, group=["event_id"], order=ORDER_COLUMNS, bucket=_fetch_day(), running_sum="_one"
+        emitted,
+        group=["event_id"],
+        order=ORDER_COLUMNS,
+        bucket=_fetch_day(),
+        carry=["previous_actual"],
+        running_sum="_one",
     )
     return numbered.select(
         "event_id",
@@ -103,38 +108,53 @@ def actual_change_log(bronze: DataFrame) -> DataFrame:
 
 
 def window_versions(bronze: DataFrame) -> DataFrame:
-    """Per window, runs of unchanged (forecast, actual, index) with validity intervals in fetch time."""
-    v = valid_readings(bronze)
-    scanned = ordered_scan(v, group=["event_id"], order=ORDER_COLUMNS, bucket=_fetch_day(), prev=True)
+    """Per window, runs of unchanged (forecast, actual, index) with validity intervals in fetch time.
+
+    One scan over all readings finds where a run starts and numbers the
+    rows; a second scan over the run starts alone numbers the versions and
+    finds where the next one begins.
+    """
+    v = valid_readings(bronze).select("event_id", *ORDER_COLUMNS, F.lit(1).alias("_one"))
+    rows = ordered_scan(
+        v, group=["event_id"], order=ORDER_COLUMNS, bucket=_fetch_day(), prev=True, running_sum="_one", group_rows=True
+    )
     p = F.col("_prev")
-    changed = (
+    starts_run = (
         p.isNull()
         | ~_same(F.col("forecast_gco2_kwh"), p.forecast_gco2_kwh)
         | ~_same(F.col("actual_gco2_kwh"), p.actual_gco2_kwh)
         | ~_same(F.col("index"), p["index"])
     )
-    flagged = scanned.withColumn("_change", changed.cast("int")).drop("_prev")
-    versioned = ordered_scan(
-        flagged, group=["event_id"], order=ORDER_COLUMNS, bucket=_fetch_day(), running_sum="_change"
-    )
-    runs = versioned.groupBy("event_id", F.col("_running").alias("version")).agg(
-        F.min("fetched_at_ts").alias("valid_from"),
-        F.count(F.lit(1)).alias("readings"),
-        F.min(F.struct(*ORDER_COLUMNS)).alias("_first"),
+    starts = rows.where(starts_run).select(
+        "event_id",
+        F.col("_running").alias("_row"),
+        "fetched_at_ts",
+        "forecast_gco2_kwh",
+        "actual_gco2_kwh",
+        "index",
+        "_group_rows",
+        F.lit(1).alias("_one"),
     )
     chained = ordered_scan(
-        runs, group=["event_id"], order=["version"], bucket=F.to_date("valid_from"), carry=["valid_from"], next_=True
+        starts,
+        group=["event_id"],
+        order=["_row"],
+        bucket=_fetch_day(),
+        carry=["fetched_at_ts", "forecast_gco2_kwh", "actual_gco2_kwh", "index", "_group_rows"],
+        next_=True,
+        running_sum="_one",
     )
+    n = F.col("_next")
     return chained.select(
         "event_id",
-        F.col("version").cast("int").alias("version"),
-        "valid_from",
-        F.col("_next.valid_from").alias("valid_to"),
-        F.col("_next").isNull().alias("is_current"),
-        F.col("_first.forecast_gco2_kwh").alias("forecast"),
-        F.col("_first.actual_gco2_kwh").alias("actual"),
-        F.col("_first.index").alias("index"),
-        "readings",
+        F.col("_running").cast("int").alias("version"),
+        F.col("fetched_at_ts").alias("valid_from"),
+        n.fetched_at_ts.alias("valid_to"),
+        n.isNull().alias("is_current"),
+        F.col("forecast_gco2_kwh").alias("forecast"),
+        F.col("actual_gco2_kwh").alias("actual"),
+        F.col("index"),
+        (F.coalesce(n["_row"], F.col("_group_rows") + 1) - F.col("_row")).alias("readings"),
     )
 
 

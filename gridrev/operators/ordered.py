@@ -28,6 +28,7 @@ def ordered_scan(
     next_: bool = False,
     running_sum: str | None = None,
     running_max_before: str | None = None,
+    group_rows: bool = False,
 ) -> DataFrame:
     """Add scan columns to ``df`` for rows ordered by ``order`` within ``group``.
 
@@ -39,30 +40,42 @@ def ordered_scan(
     * ``_running``: sum of ``running_sum`` over the group up to and including
       the row;
     * ``_max_before``: greatest ``running_max_before`` over the earlier rows of
-      the group, NULL for the first.
+      the group, NULL for the first;
+    * ``_group_rows``: the number of rows of the group.
 
-    Group columns must be non-NULL.
+    Group columns must be non-NULL.  Only ``group``, ``order``, ``carry`` and
+    the running columns are kept; pass any other needed column in ``carry``.
+    Each row travels as one struct of ``order + carry``, sorted as a struct
+    (field by field, NULL first); the per-bucket summary is taken from the
+    same shuffled rows, so Spark reuses that shuffle and reads the input once.
     """
-    carry = [c for c in (carry or []) if c not in order]
-    row = F.struct(*[F.col(c) for c in order + carry])
+    carry = [c for c in (carry or []) if c not in order and c not in group]
+    fields = order + carry
+    running = [c for c in dict.fromkeys((running_sum, running_max_before)) if c and c not in fields + group]
     keys = group + ["_bucket"]
-    data = df.withColumn("_bucket", bucket)
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c) for c in order])
 
-    local = {}
-    summary_aggs = []
+    def value(c: str) -> Column:
+        return F.col(f"_row.{c}") if c in fields else F.col(c)
+
+    data = df.select(
+        *group, *running, bucket.alias("_bucket"), F.struct(*[F.col(c) for c in fields]).alias("_row")
+    )
+    w = Window.partitionBy(*keys).orderBy("_row")
+
+    local = {"_rn": F.row_number().over(w)}
+    summary_aggs = [F.max("_rn").alias("_bucket_rows")]
     if prev:
-        local["_prev_local"] = F.lag(row).over(w)
-        summary_aggs.append(F.max(row).alias("_last"))
+        local["_prev_local"] = F.lag("_row").over(w)
+        summary_aggs.append(F.max("_row").alias("_last"))
     if next_:
-        local["_next_local"] = F.lead(row).over(w)
-        summary_aggs.append(F.min(row).alias("_first"))
+        local["_next_local"] = F.lead("_row").over(w)
+        summary_aggs.append(F.min("_row").alias("_first"))
     if running_sum:
-        local["_running_local"] = F.sum(running_sum).over(w.rowsBetween(Window.unboundedPreceding, 0))
-        summary_aggs.append(F.sum(running_sum).alias("_bucket_sum"))
+        local["_running_local"] = F.sum(value(running_sum)).over(w.rowsBetween(Window.unboundedPreceding, 0))
+        summary_aggs.append(F.sum(value(running_sum)).alias("_bucket_sum"))
     if running_max_before:
-        local["_max_local"] = F.max(running_max_before).over(w.rowsBetween(Window.unboundedPreceding, -1))
-        summary_aggs.append(F.max(running_max_before).alias("_bucket_max"))
+        local["_max_local"] = F.max(value(running_max_before)).over(w.rowsBetween(Window.unboundedPreceding, -1))
+        summary_aggs.append(F.max(value(running_max_before)).alias("_bucket_max"))
     data = data.withColumns(local)
 
     wb = Window.partitionBy(*group).orderBy("_bucket")
@@ -77,6 +90,8 @@ def ordered_scan(
         carried["_sum_before"] = F.coalesce(F.sum("_bucket_sum").over(before), F.lit(0))
     if running_max_before:
         carried["_max_bucket_before"] = F.max("_bucket_max").over(before)
+    if group_rows:
+        carried["_rows_of_group"] = F.sum("_bucket_rows").over(Window.partitionBy(*group))
     summary = summary.select(*keys, *[v.alias(k) for k, v in carried.items()])
 
     out = data.join(summary, keys, "left")
@@ -89,8 +104,11 @@ def ordered_scan(
         result["_running"] = F.col("_running_local") + F.col("_sum_before")
     if running_max_before:
         result["_max_before"] = F.greatest("_max_local", "_max_bucket_before")
-    out = out.withColumns(result)
-    return out.drop("_bucket", *local.keys(), *carried.keys())
+    if group_rows:
+        result["_group_rows"] = F.col("_rows_of_group")
+    return out.select(
+        *group, *[F.col(f"_row.{c}").alias(c) for c in fields], *running, *[v.alias(k) for k, v in result.items()]
+    )
 
 
 def with_day_context(df: DataFrame, ts: str, lookback_seconds: int = 0, lookahead_seconds: int = 0) -> DataFrame:
