@@ -80,9 +80,11 @@ def as_of_snapshot(bronze: DataFrame, known_at: Column) -> DataFrame:
 def actual_change_log(bronze: DataFrame) -> DataFrame:
     """Per window, the first reading and every reading that changed the actual.
 
-    Exact repeated rows count once.
+    Exact repeated rows count once: a repeat sits next to its twin in reading
+    order with the same actual, so it is never emitted and needs no separate
+    de-duplication pass.
     """
-    v = valid_readings(bronze).select(*ORDER_COLUMNS, "event_id").dropDuplicates(READING_COLUMNS)
+    v = valid_readings(bronze).select(*ORDER_COLUMNS, "event_id")
     scanned = ordered_scan(
         v, group=["event_id"], order=ORDER_COLUMNS, bucket=_fetch_day(), prev=True
     )
