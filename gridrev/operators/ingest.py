@@ -24,10 +24,13 @@ DEFAULT_SOURCE = "gridapi.example/intensity"
 
 
 def _data() -> Column:
-    """The body's ``data`` array for successful polls, else NULL."""
+    """The body's ``data`` array for successful polls, else NULL.
+
+    A body that is not a JSON object, or has trailing text, or whose ``data``
+    is missing or not an array, reads as NULL ``data``.
+    """
     body = F.from_json(F.col("body"), PAYLOAD_BODY_SCHEMA)
-    ok = (F.col("http_status") == 200) & (json_shape(F.col("body")) == "object")
-    return F.when(ok, body.getField("data"))
+    return F.when(F.col("http_status") == 200, body.getField("data"))
 
 
 def _has_bounds(e: Column) -> Column:

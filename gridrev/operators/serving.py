@@ -72,6 +72,45 @@ def newest_window(*fields: str) -> Column:
     return F.max(F.struct(F.col("window_start"), F.col("event_id"), *[F.col(f) for f in fields]))
 
 
+def chronological(df: DataFrame) -> DataFrame:
+    """Rows in ascending window start (NULL last), then key."""
+    return df.orderBy(F.col("window_start").asc_nulls_last(), "event_id")
+
+
+def coverage(state: DataFrame) -> DataFrame:
+    """Earliest start and latest end over all windows; gaps are not detected."""
+    v = serving_view(state)
+    return v.agg(F.min("window_start").alias("coverage_start"), F.max("window_end").alias("coverage_end"))
+
+
+def freshness(state: DataFrame) -> DataFrame:
+    """Latest fetch time over all windows."""
+    return state.agg(F.max("fetched_at_ts").alias("latest_fetched_at"))
+
+
+def warmup_status(state: DataFrame, min_windows: int = MIN_WINDOWS) -> DataFrame:
+    """Window count, and whether there are still fewer than ``min_windows``."""
+    return state.agg(F.count(F.lit(1)).alias("window_count")).withColumn(
+        "warming_up", F.col("window_count") < F.lit(min_windows)
+    )
+
+
+def trend_status(state: DataFrame, as_of, min_points: int = MIN_TREND_POINTS) -> DataFrame:
+    """Windows in the trailing range (NULL measures count), and whether a trend can be drawn."""
+    v = serving_view(state)
+    return v.agg(F.count_if(in_trailing_range(as_of)).alias("point_count")).withColumn(
+        "trend_ready", F.col("point_count") >= F.lit(min_points)
+    )
+
+
+def latest_source(state: DataFrame) -> DataFrame:
+    """Source tag of the newest window (not of the newest fetch); no row when empty."""
+    v = serving_view(state)
+    return v.agg(newest_window("source").alias("_n")).where(F.col("_n").isNotNull()).select(
+        F.col("_n.source").alias("source")
+    )
+
+
 def serving_frame(state: DataFrame) -> DataFrame:
     """Every window with UTC times and forecast error, in chronological order."""
     v = serving_view(state)
@@ -86,7 +125,7 @@ def serving_frame(state: DataFrame) -> DataFrame:
         "forecast",
         "actual",
         F.col("delta").alias("forecast_actual_delta"),
-    ).orderBy(F.col("window_start").asc_nulls_last(), "event_id")
+    ).transform(chronological)
 
 
 def trend_series(state: DataFrame, as_of, scope: str = NATIONAL) -> DataFrame:

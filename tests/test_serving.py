@@ -69,3 +69,21 @@ def test_thresholds(spark, readings):
 def test_newest_ties_go_to_greater_key(spark, readings):
     rows = [_window(1, "2026-02-05T10:00Z", source="a"), _window(2, "2026-02-05T10:00:00Z", source="b")]
     assert serving.status_summary(_silver(readings, rows)).first().source_text == "b"
+
+
+def test_small_serving_figures(spark, readings):
+    rows = [
+        _window(1, "2026-02-05T10:00Z", source="a"),
+        _window(2, "2026-02-05T10:30Z", source="b"),
+        _window(3, "2026-02-01T10:30Z", source="c"),
+    ]
+    silver = _silver(readings, rows)
+    cov = serving.coverage(silver).first()
+    assert (cov.coverage_start.day, cov.coverage_end.day) == (1, 5)
+    assert serving.freshness(silver).first().latest_fetched_at.hour == 23
+    assert tuple(serving.warmup_status(silver).first()) == (3, True)
+    assert tuple(serving.trend_status(silver, AS_OF).first()) == (2, True)
+    assert serving.latest_source(silver).first().source == "b"
+    assert serving.latest_source(_silver(readings, [])).count() == 0
+    order = [r.event_id for r in serving.chronological(silver).collect()]
+    assert order == ["k003", "k001", "k002"]
