@@ -5,16 +5,18 @@ and all three times parse.  Only valid readings may enter Silver.
 
 The latest reading of a key has the greatest parsed fetch time; ties go to
 the greater actual, forecast, index, source, scope, from_ts, to_ts and
-fetched_at, left to right, with NULL lowest and NaN highest.  Spark orders
-structs field by field in exactly that way, so the latest reading is one
-``max`` over a struct whose fields follow that order; the struct holds every
-column, so the winner is the whole row.  ``max`` aggregates partially before
-the shuffle, so a key with many readings is reduced on the map side.
+fetched_at, left to right, with NULL lowest and NaN highest.  That is a
+descending sort with NULLs last (Spark sorts NaN above every number), and
+the latest reading is rank 1 of it.  Spark turns the rank filter into a
+group limit that also runs before the shuffle, so each task forwards one
+row per key and a key with many readings is reduced on the map side.  Where
+one pass needs several per-key figures, a ``max`` or ``min`` over a struct in
+the same field order gives the same winner inside an aggregation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridrev.functions.times import parse_utc
@@ -99,18 +101,12 @@ def latest_per_key(df: DataFrame, key: str = "event_id", extra: list[str] | None
     """The latest reading of every key, whole.
 
     ``df`` holds readings with ``fetched_at_ts``; ``extra`` columns are carried
-    along with the winner (they take no part in the order).  Rows are reduced
-    by a partial aggregate before the shuffle on ``key``.
+    along with the winner (they take no part in the order).
     """
     extra = [c for c in (extra or []) if c not in ORDER_COLUMNS and c != key]
-    winner = F.max(F.struct(*[F.col(c) for c in ORDER_COLUMNS + extra])).alias("_latest")
-    return df.groupBy(key).agg(winner).select(key, *[F.col(f"_latest.{c}").alias(c) for c in ORDER_COLUMNS + extra])
-
-
-def first_per_key(df: DataFrame, key: str = "event_id") -> DataFrame:
-    """The first reading of every key in reading order, whole."""
-    winner = F.min(reading_order()).alias("_first")
-    return df.groupBy(key).agg(winner).select(key, *[F.col(f"_first.{c}").alias(c) for c in ORDER_COLUMNS])
+    w = Window.partitionBy(key).orderBy(*[F.col(c).desc_nulls_last() for c in ORDER_COLUMNS])
+    ranked = df.withColumn("_rank", F.row_number().over(w))
+    return ranked.where(F.col("_rank") == 1).select(key, *ORDER_COLUMNS, *extra)
 
 
 def as_state(df: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -61,8 +60,3 @@ def shared_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/gridrev/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def table_path(folder: str, name: str) -> str:
-    """Path of a named table inside a folder of Parquet tables."""
-    return os.path.join(folder, f"{name}.parquet") if "://" not in folder else f"{folder.rstrip('/')}/{name}.parquet"

@@ -57,5 +57,5 @@ def test_offsets_compare_as_instants(spark, readings):
 def test_latest_per_key_reduces_before_shuffle(spark, readings):
     df = latest_per_key(valid_readings(readings([reading()])))
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "partial_max" in plan
+    assert "WindowGroupLimit" in plan and "Partial" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
