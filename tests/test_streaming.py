@@ -132,3 +132,30 @@ def test_replay_statistics_match_day_by_day_batches(spark, tmp_path):
     assert got == expected
     final = spark.read.parquet(silver).select(*STATE_COLUMNS)
     assert _rows(final) == _rows(bronze_latest(bronze))
+
+
+def test_end_to_end_flow_resumed_midway_matches_one_run(spark, tmp_path):
+    from gridrev.schemas import PAYLOAD_SCHEMA
+    from gridrev.streaming.hops import run_flow
+
+    payloads = spark.read.parquet(os.path.join(data_root(), "sf0.001", "poll_payloads.parquet")).select(
+        *PAYLOAD_SCHEMA.fieldNames()
+    )
+    whole = str(tmp_path / "whole")
+    _land(payloads, whole, 2)
+    one = run_flow(spark, whole, str(tmp_path / "one"))
+
+    landing = str(tmp_path / "landing")
+    ranked = payloads.orderBy("poll_id")
+    cut = ranked.select(F.percentile_approx("poll_id", 0.5)).first()[0]
+    ranked.where(F.col("poll_id") <= cut).coalesce(1).write.mode("append").parquet(landing)
+    root = str(tmp_path / "two")
+    run_flow(spark, landing, root)
+    ranked.where(F.col("poll_id") > cut).coalesce(1).write.mode("append").parquet(landing)
+    two = run_flow(spark, landing, root)
+
+    silver_one = spark.read.parquet(one.silver).select(*STATE_COLUMNS)
+    silver_two = spark.read.parquet(two.silver).select(*STATE_COLUMNS)
+    assert _rows(silver_one) == _rows(silver_two)
+    assert spark.read.parquet(one.bronze).count() == spark.read.parquet(two.bronze).count()
+    assert spark.read.parquet(one.topic).count() == spark.read.parquet(two.topic).count()
