@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from gridrev.operators import changes, ingest
 from gridrev.schemas import PAYLOAD_SCHEMA, READING_COLUMNS, READING_SCHEMA

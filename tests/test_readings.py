@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from gridrev.operators.readings import latest_per_key, valid_readings, with_quarantine_reason
 from gridrev.operators.quality import reading_quarantine
