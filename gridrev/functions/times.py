@@ -55,9 +55,9 @@ def fetch_text(ts) -> Column:
     return F.date_format(_col(ts), FETCH_TEXT_PATTERN)
 
 
-def epoch_seconds(ts) -> Column:
-    """Seconds since the epoch as a double, keeping microseconds."""
-    return F.unix_micros(_col(ts)) / F.lit(1_000_000.0)
+def seconds_between(later, earlier) -> Column:
+    """``later - earlier`` in seconds, from whole microseconds (negative when earlier is later)."""
+    return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(1_000_000.0)
 
 
 def on_half_hour(ts) -> Column:

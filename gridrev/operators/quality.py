@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridrev.functions.codec import decode_reading, message_cause
 from gridrev.functions.keys import window_key
 from gridrev.functions.measures import is_measured
-from gridrev.functions.times import epoch_seconds, on_half_hour, parse_utc
+from gridrev.functions.times import on_half_hour, parse_utc, seconds_between
 from gridrev.operators.ordered import ordered_scan
 from gridrev.operators.readings import valid_readings, with_quarantine_reason
 from gridrev.schemas import READING_COLUMNS
@@ -139,8 +139,14 @@ def freshness_by_scope(bronze: DataFrame) -> DataFrame:
     )
 
 
-def approx_windows_per_day(bronze: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per series and UTC day of window start: exact readings and an approximate count of windows."""
+def approx_windows_per_day(bronze: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """Per series and UTC day of window start: exact readings and an approximate count of windows.
+
+    A HyperLogLog++ sketch per group, merged partially before the shuffle.
+    Spark's sketch errs by a window or two even at small counts, so the
+    default precision (64K registers, about 52 KB per group) keeps the
+    relative error within a few percent; lower it for very many groups.
+    """
     v = valid_readings(bronze).withColumn("window_date", F.to_date("window_start"))
     return v.groupBy("scope", "window_date").agg(
         F.count(F.lit(1)).alias("readings"),
@@ -157,7 +163,7 @@ def message_readings(messages: DataFrame) -> DataFrame:
 def delivery_delay_quantiles(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 95th and 99th percentile of broker delay after the poll, per partition."""
     v = message_readings(messages).where(F.col("fetched_at_ts").isNotNull())
-    delay = epoch_seconds("timestamp") - epoch_seconds("fetched_at_ts")
+    delay = seconds_between("timestamp", "fetched_at_ts")
     q = F.percentile_approx(delay, [0.5, 0.95, 0.99], accuracy)
     return v.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("records"), q.alias("_q")).select(
         "topic",
@@ -181,7 +187,7 @@ def delivery_order_inversions(messages: DataFrame, offsets_per_bucket: int = 100
         bucket=F.floor(F.col("offset") / F.lit(offsets_per_bucket)),
         running_max_before="fetched_at_ts",
     )
-    lag = epoch_seconds("_max_before") - epoch_seconds("fetched_at_ts")
+    lag = seconds_between("_max_before", "fetched_at_ts")
     inverted = F.col("fetched_at_ts") < F.col("_max_before")
     return scanned.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("records"),
