@@ -16,10 +16,13 @@ def write_serving_tables(spark: SparkSession, state: DataFrame, as_of, scope: st
     """Write the dashboard's tables for one series from one Silver snapshot.
 
     Tables under ``out``: ``kpis`` (newest-window figures), ``trend`` (the
-    trailing day), ``index_distribution`` and ``status`` (the one-row
-    summary), each replaced whole.  Returns the written ``status`` table.
+    trailing day), ``index_distribution``, ``status_line`` and ``status`` (the
+    one-row summary), each replaced whole.  ``as_of`` is evaluated once (a
+    single instant), so every table of the refresh uses the same moment.
+    Returns the written ``status`` table.
     """
-    as_of_col: Column = ops.instant(as_of)
+    micros = spark.range(1).select(F.unix_micros(ops.instant(as_of))).first()[0]
+    as_of_col: Column = F.timestamp_micros(F.lit(micros)) if micros is not None else F.lit(None).cast("timestamp")
     ops.latest_kpis(state, scope).write.mode("overwrite").parquet(f"{out}/kpis")
     ops.trend_series(state, as_of_col, scope).write.mode("overwrite").parquet(f"{out}/trend")
     ops.index_distribution(state, as_of_col, scope).write.mode("overwrite").parquet(f"{out}/index_distribution")
