@@ -8,6 +8,33 @@ from gridrev.operators import changes
 from gridrev.operators import ingest as ops
 from gridrev.plans.common import load
 
+# Reference SQL (DuckDB) of the published messages, all columns but the JSON
+# value, whose spacing and number format are free; tests parse the value back.
+PAYLOAD_MESSAGES_SQL = """
+WITH p AS (
+    SELECT *, CASE WHEN http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+                    AND json_type(body, '$.data') = 'ARRAY' THEN json_extract(body, '$.data[*]') END AS elems
+    FROM poll_payloads
+), pr AS (
+    SELECT poll_id, scope, fetched_at, CAST(pos - 1 AS INTEGER) AS element_pos, e
+    FROM (SELECT *, unnest(elems) AS e, unnest(generate_series(1, len(elems))) AS pos FROM p WHERE elems IS NOT NULL)
+),
+rd AS (
+    SELECT poll_id, element_pos,
+        sha256((CASE WHEN json_type(e, '$.from') = 'VARCHAR' THEN json_extract_string(e, '$.from') END) || '|' || (CASE WHEN json_type(e, '$.to') = 'VARCHAR' THEN json_extract_string(e, '$.to') END) || '|' || scope) AS event_id,
+        (CASE WHEN json_type(e, '$.from') = 'VARCHAR' THEN json_extract_string(e, '$.from') END) AS from_ts, (CASE WHEN json_type(e, '$.to') = 'VARCHAR' THEN json_extract_string(e, '$.to') END) AS to_ts,
+        (CASE WHEN json_type(e, '$.intensity.forecast') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT') THEN CAST(json_extract(e, '$.intensity.forecast') AS DOUBLE) END) AS forecast_gco2_kwh, (CASE WHEN json_type(e, '$.intensity.actual') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT') THEN CAST(json_extract(e, '$.intensity.actual') AS DOUBLE) END) AS actual_gco2_kwh,
+        (CASE WHEN json_type(e, '$.intensity.index') = 'VARCHAR' THEN json_extract_string(e, '$.intensity.index') END) AS "index",
+        strftime(fetched_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%f') || '+00:00' AS fetched_at,
+        'gridapi.example/intensity' AS source, scope,
+        fetched_at AT TIME ZONE 'UTC' AS polled
+    FROM pr
+    WHERE (CASE WHEN json_type(e, '$.from') = 'VARCHAR' THEN json_extract_string(e, '$.from') END) IS NOT NULL AND (CASE WHEN json_type(e, '$.to') = 'VARCHAR' THEN json_extract_string(e, '$.to') END) IS NOT NULL
+)
+SELECT poll_id, element_pos, encode(event_id) AS "key", event_id, from_ts, to_ts, forecast_gco2_kwh, actual_gco2_kwh, "index", fetched_at, source, scope
+FROM rd
+"""
+
 
 def payloads_to_messages(spark: SparkSession, folder: str, source: str = ops.DEFAULT_SOURCE) -> DataFrame:
     """Keyed reading messages from every successful poll response."""

@@ -89,3 +89,25 @@ def test_unreadable_messages_become_all_null_rows(spark):
         assert all(r[c] is None for c in READING_COLUMNS)
     last = rows[4]
     assert last.event_id == "a" and last.forecast_gco2_kwh is None and last.actual_gco2_kwh != last.actual_gco2_kwh
+
+
+def test_payload_messages_match_reference_sql_and_values_parse_back(spark):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from gridrev.functions.codec import decode_reading
+    from gridrev.plans import ingest as jobs
+    from tests.compare import duckdb_rows, normalise
+    from tests.conftest import data_root
+
+    for folder in ("sf0.01", "odd"):
+        path = os.path.join(data_root(), folder)
+        msgs = jobs.payloads_to_messages(spark, path)
+        cols, rows = duckdb_rows(path, jobs.PAYLOAD_MESSAGES_SQL)
+        got = msgs.select(*cols)
+        assert normalise(got.collect()) == normalise(rows)
+        r = decode_reading("value")
+        back = msgs.select(*[r.getField(c).alias(c) for c in READING_COLUMNS])
+        assert normalise(back.collect()) == normalise(msgs.select(*READING_COLUMNS).collect())
+        assert msgs.where(F.col("key") != F.encode("event_id", "UTF-8")).count() == 0
