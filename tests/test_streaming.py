@@ -159,3 +159,38 @@ def test_end_to_end_flow_resumed_midway_matches_one_run(spark, tmp_path):
     assert _rows(silver_one) == _rows(silver_two)
     assert spark.read.parquet(one.bronze).count() == spark.read.parquet(two.bronze).count()
     assert spark.read.parquet(one.topic).count() == spark.read.parquet(two.topic).count()
+
+
+def test_kpi_refresh_over_many_batches_matches_final_silver(spark, tmp_path):
+    from gridrev.streaming.refresh import newest_per_scope, read_kpis, refresh_kpis
+
+    bronze = _bronze(spark).select(*READING_COLUMNS)
+    landing = str(tmp_path / "landing")
+    _land(bronze, landing, 4)
+    silver, kpis = str(tmp_path / "silver"), str(tmp_path / "kpis")
+    maintain_silver(
+        stream_table(spark, landing, READING_SCHEMA, max_files_per_trigger=1),
+        silver,
+        str(tmp_path / "ckpt"),
+        after_merge=lambda merged, _i: refresh_kpis(spark, merged, kpis),
+    ).awaitTermination()
+    expected = newest_per_scope(spark.read.parquet(silver)).drop("window_date")
+    assert _rows(read_kpis(spark, kpis)) == _rows(expected.select(*read_kpis(spark, kpis).columns))
+
+
+def test_hourly_counts_over_many_batches_match_one_pass(spark, tmp_path):
+    topic = str(tmp_path / "topic")
+    msgs = spark.read.parquet(os.path.join(data_root(), "sf0.01", "topic_messages.parquet")).select(
+        *MESSAGE_SCHEMA.fieldNames()
+    )
+    _land(msgs, topic, 3)
+    path, ckpt = str(tmp_path / "hourly"), str(tmp_path / "ckpt")
+    for q in monitors.start_hourly_counts(read_messages(spark, topic, max_files_per_trigger=1), path, ckpt):
+        q.awaitTermination()
+    hour = F.date_trunc("hour", "timestamp")
+    expected = msgs.groupBy("topic", "partition", hour.alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_distinct("key").alias("distinct_keys"),
+        F.count_if(F.col("value").isNull() | (F.length("value") == 0)).alias("null_values"),
+    )
+    assert _rows(monitors.read_hourly_counts(spark, path)) == _rows(expected)
