@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridrev.functions.codec import encode_value, json_shape
+from gridrev.functions.codec import encode_value, json_parses, shape_of
 from gridrev.functions.keys import window_key
 from gridrev.functions.times import fetch_stamp
 from gridrev.schemas import PAYLOAD_BODY_SCHEMA, READING_COLUMNS
@@ -97,21 +97,36 @@ def poll_counts(payloads: DataFrame) -> DataFrame:
     )
 
 
-def payload_outcome() -> Column:
-    """The first of no_response, http_error, not_json, no_data, partial, ok for a poll."""
-    body = F.from_json(F.col("body"), PAYLOAD_BODY_SCHEMA).getField("data")
-    return (
+def with_payload_outcome(payloads: DataFrame) -> DataFrame:
+    """Add ``outcome``: the first of no_response, http_error, not_json, no_data, partial, ok.
+
+    The body is parsed once per shape test, in its own projection.
+    """
+    shapes = json_parses(F.col("body"))
+    parsed = payloads.withColumns(
+        {
+            "_as_array": shapes["_as_array"],
+            "_as_map": shapes["_as_map"],
+            "_data": F.from_json(F.col("body"), PAYLOAD_BODY_SCHEMA).getField("data"),
+        }
+    )
+    shape = shape_of(F.col("body"), F.col("_as_array"), F.col("_as_map"))
+    data = F.col("_data")
+    outcome = (
         F.when(F.col("http_status").isNull(), F.lit("no_response"))
         .when(F.col("http_status") != 200, F.lit("http_error"))
-        .when(F.coalesce(json_shape(F.col("body")), F.lit("not_json")) != "object", F.lit("not_json"))
-        .when(body.isNull() | (F.size(body) == 0), F.lit("no_data"))
-        .when(F.exists(body, lambda e: ~_has_bounds(e)), F.lit("partial"))
+        .when(F.coalesce(shape, F.lit("not_json")) != "object", F.lit("not_json"))
+        .when(data.isNull() | (F.size(data) == 0), F.lit("no_data"))
+        .when(F.exists(data, lambda e: ~_has_bounds(e)), F.lit("partial"))
         .otherwise(F.lit("ok"))
     )
+    return parsed.withColumn("outcome", outcome).drop("_as_array", "_as_map", "_data")
 
 
 def payload_failures(payloads: DataFrame) -> DataFrame:
     """Per series, UTC poll day and outcome: the number of polls."""
-    return payloads.groupBy(
-        "scope", F.to_date("fetched_at").alias("poll_date"), payload_outcome().alias("outcome")
-    ).agg(F.count(F.lit(1)).alias("polls"))
+    return (
+        with_payload_outcome(payloads.select("scope", "fetched_at", "http_status", "body"))
+        .groupBy("scope", F.to_date("fetched_at").alias("poll_date"), "outcome")
+        .agg(F.count(F.lit(1)).alias("polls"))
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridrev.functions.codec import decode_reading, message_cause
+from gridrev.functions.codec import decode_reading, with_message_cause
 from gridrev.functions.keys import window_key
 from gridrev.functions.measures import is_measured
 from gridrev.functions.times import on_half_hour, parse_utc, seconds_between
@@ -70,7 +70,7 @@ def duplicate_messages(messages: DataFrame) -> DataFrame:
 
 def message_parse_failures(messages: DataFrame) -> DataFrame:
     """Per broker partition, records by the first cause that stops them being read as readings."""
-    return messages.groupBy("partition", message_cause("value").alias("cause")).agg(
+    return with_message_cause(messages.select("partition", "value")).groupBy("partition", "cause").agg(
         F.count(F.lit(1)).alias("records")
     )
 

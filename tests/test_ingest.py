@@ -60,7 +60,7 @@ def test_payload_outcomes(spark):
         (6, "A", "current", POLLED, 200, '{"data":[{"from":"x","to":"y"}]}'),
     ]
     df = spark.createDataFrame(rows, PAYLOAD_SCHEMA)
-    got = [r[0] for r in df.select(ingest.payload_outcome()).collect()]
+    got = [r.outcome for r in ingest.with_payload_outcome(df).orderBy("poll_id").collect()]
     assert got == ["no_response", "http_error", "not_json", "no_data", "partial", "ok"]
 
 
