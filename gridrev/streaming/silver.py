@@ -10,6 +10,7 @@ quarantine output is keyed by batch id and both upsert rules are idempotent.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gridrev.operators.readings import latest_per_key, with_quarantine_reason
 from gridrev.operators.upsert import merge_into_silver
 from gridrev.schemas import READING_COLUMNS
+from gridrev.sources.tables import stream_table
 
 
 def silver_batch(
@@ -82,3 +84,22 @@ def maintain_silver(
     elif available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def rebuild_silver(spark: SparkSession, bronze_path: str, root: str, quarantine: bool = True) -> str:
+    """Rebuild Silver from the whole Bronze history into a new folder under ``root``.
+
+    A rebuild needs a fresh checkpoint as well as a fresh table (a kept
+    checkpoint would skip the history already read), so both go to a new
+    ``rebuild-<id>`` folder.  The old table is left in place; point readers
+    at the returned path once the rebuild has finished.
+    """
+    folder = f"{root.rstrip('/')}/rebuild-{uuid.uuid4().hex[:12]}"
+    bronze = stream_table(spark, bronze_path)
+    maintain_silver(
+        bronze.select(*READING_COLUMNS),
+        f"{folder}/silver",
+        f"{folder}/_checkpoints/silver",
+        f"{folder}/quarantine" if quarantine else None,
+    ).awaitTermination()
+    return f"{folder}/silver"

@@ -194,3 +194,16 @@ def test_hourly_counts_over_many_batches_match_one_pass(spark, tmp_path):
         F.count_if(F.col("value").isNull() | (F.length("value") == 0)).alias("null_values"),
     )
     assert _rows(monitors.read_hourly_counts(spark, path)) == _rows(expected)
+
+
+def test_rebuild_from_bronze_uses_a_fresh_table_and_checkpoint(spark, tmp_path):
+    from gridrev.streaming.silver import rebuild_silver
+
+    bronze = str(tmp_path / "bronze")
+    _bronze(spark).select(*READING_COLUMNS).write.parquet(bronze)
+    first = rebuild_silver(spark, bronze, str(tmp_path))
+    second = rebuild_silver(spark, bronze, str(tmp_path))
+    assert first != second
+    a = _rows(spark.read.parquet(first).select(*STATE_COLUMNS))
+    b = _rows(spark.read.parquet(second).select(*STATE_COLUMNS))
+    assert a == b == _rows(bronze_latest(_bronze(spark)))
