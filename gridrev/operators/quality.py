@@ -196,15 +196,13 @@ def delivery_order_inversions(messages: DataFrame, offsets_per_bucket: int = 100
     )
 
 
-def window_gaps(bronze: DataFrame) -> DataFrame:
-    """Per series, maximal runs of missing half-hour windows between its first and last reading.
+def gap_runs(present: DataFrame) -> DataFrame:
+    """Runs of missing half-hour instants per series, from distinct present ``(scope, window_start)``.
 
-    The present instants are the distinct on-grid window starts of valid
-    readings; each is paired with the next present instant of its series
-    (scanned per series and day), and a step longer than half an hour is a gap.
+    Each present instant is paired with the next present instant of its
+    series (scanned per series and day); a step longer than half an hour is a
+    gap from half an hour after it up to the next present instant.
     """
-    v = valid_readings(bronze).where(F.col("scope").isNotNull() & on_half_hour("window_start"))
-    present = v.select("scope", "window_start").distinct()
     scanned = ordered_scan(
         present, group=["scope"], order=["window_start"], bucket=F.to_date("window_start"), next_=True
     )
@@ -216,3 +214,37 @@ def window_gaps(bronze: DataFrame) -> DataFrame:
         F.col("_next.window_start").alias("gap_end"),
         (step / F.lit(HALF_HOUR_US) - 1).cast("bigint").alias("missing_windows"),
     )
+
+
+def window_gaps(bronze: DataFrame) -> DataFrame:
+    """Per series, maximal runs of missing half-hour windows between its first and last reading.
+
+    The present instants are the distinct on-grid window starts of valid
+    readings.
+    """
+    v = valid_readings(bronze).where(F.col("scope").isNotNull() & on_half_hour("window_start"))
+    return gap_runs(v.select("scope", "window_start").distinct())
+
+
+def state_window_gaps(state: DataFrame) -> DataFrame:
+    """Per series, runs of missing half-hour windows in Silver between its first and last window.
+
+    Outages a dashboard actually serves: windows with no row at all in the
+    latest-state table, counted on on-grid starts.
+    """
+    v = state.withColumn("window_start", parse_utc("from_ts")).where(
+        F.col("scope").isNotNull() & F.col("window_start").isNotNull() & on_half_hour("window_start")
+    )
+    return gap_runs(v.select("scope", "window_start").distinct())
+
+
+def quarantine_summary(bronze: DataFrame) -> DataFrame:
+    """Rejected readings per UTC fetch day and reason, to watch upstream quality over time.
+
+    ``fetch_date`` is NULL where the fetch time itself is missing or does not
+    parse.
+    """
+    q = with_quarantine_reason(bronze).where(F.col("reason").isNotNull())
+    return q.groupBy(F.to_date("fetched_at_ts").alias("fetch_date"), "reason").agg(
+        F.count(F.lit(1)).alias("rows")
+    )

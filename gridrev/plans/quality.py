@@ -82,3 +82,13 @@ def delivery_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def window_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of missing half-hour windows per series."""
     return ops.window_gaps(load(spark, folder, "bronze_readings"))
+
+
+def state_window_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of missing half-hour windows per series in the latest-state table."""
+    return ops.state_window_gaps(load(spark, folder, "window_state"))
+
+
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected Bronze readings per fetch day and reason."""
+    return ops.quarantine_summary(load(spark, folder, "bronze_readings"))
