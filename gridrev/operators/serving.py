@@ -67,6 +67,19 @@ def in_trailing_range(as_of, hours: int = TRAILING_HOURS) -> Column:
     return F.col("window_start") >= instant(as_of) - F.make_dt_interval(F.lit(0), F.lit(hours))
 
 
+def trailing(df: DataFrame, as_of, hours: int = TRAILING_HOURS) -> DataFrame:
+    """Rows of the trailing range.
+
+    On Silver, which is partitioned by ``window_date``, the same bound is also
+    put on the partition column so only the last day or two are read.
+    """
+    out = df.where(in_trailing_range(as_of, hours))
+    if "window_date" in df.columns:
+        cutoff = instant(as_of) - F.make_dt_interval(F.lit(0), F.lit(hours))
+        out = out.where(F.col("window_date") >= F.to_date(cutoff))
+    return out
+
+
 def newest_window(*fields: str) -> Column:
     """Aggregate: the newest window (greatest start, ties to the greater key) with ``fields``."""
     return F.max(F.struct(F.col("window_start"), F.col("event_id"), *[F.col(f) for f in fields]))
@@ -130,13 +143,13 @@ def serving_frame(state: DataFrame) -> DataFrame:
 
 def trend_series(state: DataFrame, as_of, scope: str = NATIONAL) -> DataFrame:
     """Forecast and actual of one series' windows in the trailing range, in time order."""
-    v = for_scope(serving_view(state), scope).where(in_trailing_range(as_of))
+    v = trailing(for_scope(serving_view(state), scope), as_of)
     return v.select("event_id", "window_start", "forecast", "actual").orderBy("window_start", "event_id")
 
 
 def index_distribution(state: DataFrame, as_of, scope: str = NATIONAL) -> DataFrame:
     """Windows per index text in one series' trailing range, largest first; NULL left out."""
-    v = for_scope(serving_view(state), scope).where(in_trailing_range(as_of) & F.col("index").isNotNull())
+    v = trailing(for_scope(serving_view(state), scope), as_of).where(F.col("index").isNotNull())
     return (
         v.groupBy("index")
         .agg(F.count(F.lit(1)).alias("window_count"))
@@ -250,7 +263,7 @@ def serving_refresh(state: DataFrame, as_of, scope: str = NATIONAL) -> DataFrame
 
 def trailing_day_windows(state: DataFrame, as_of) -> DataFrame:
     """Every series' windows in the trailing range with forecast error."""
-    v = serving_view(state).where(in_trailing_range(as_of))
+    v = trailing(serving_view(state), as_of)
     return v.select("scope", "event_id", "window_start", "forecast", "actual", "delta").orderBy(
         "scope", "window_start", "event_id"
     )
@@ -258,7 +271,7 @@ def trailing_day_windows(state: DataFrame, as_of) -> DataFrame:
 
 def index_distribution_by_scope(state: DataFrame, as_of) -> DataFrame:
     """Windows per series and index text in the trailing range; NULL index left out."""
-    v = serving_view(state).where(in_trailing_range(as_of) & F.col("index").isNotNull())
+    v = trailing(serving_view(state), as_of).where(F.col("index").isNotNull())
     return v.groupBy("scope", "index").agg(F.count(F.lit(1)).alias("window_count"))
 
 
@@ -267,6 +280,8 @@ def missing_actuals(state: DataFrame, as_of, grace_hours: int = 24) -> DataFrame
     v = serving_view(state)
     cutoff = instant(as_of) - F.make_dt_interval(F.lit(0), F.lit(grace_hours))
     late = v.where((F.col("window_end") <= cutoff) & F.col("actual").isNull())
+    if "window_date" in v.columns:
+        late = late.where(F.col("window_date") <= F.to_date(cutoff))
     return late.select(
         "event_id",
         "scope",

@@ -68,3 +68,21 @@ def test_merge_reads_only_touched_partitions(spark, readings, tmp_path):
     merge_into_silver(spark, _latest(readings, [reading()]), path)
     plan = spark.read.parquet(path).where(F.col("window_date").isin(["2026-02-05"]))._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(window_date" in plan
+
+
+def test_trailing_figures_prune_silver_partitions(spark, readings, tmp_path):
+    import datetime as dt
+
+    from gridrev.operators import serving
+
+    path = str(tmp_path / "silver")
+    rows = [
+        reading(event_id=f"d{d}", from_ts=f"2026-02-0{d}T10:00Z", to_ts=f"2026-02-0{d}T10:30Z", fetched_at=OLD)
+        for d in range(1, 6)
+    ]
+    merge_into_silver(spark, _latest(readings, rows), path)
+    as_of = dt.datetime(2026, 2, 6, tzinfo=dt.timezone.utc)
+    df = serving.trend_series(spark.read.parquet(path), as_of)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(window_date" in plan and "(window_date#" in plan
+    assert [r.event_id for r in df.collect()] == ["d5"]
