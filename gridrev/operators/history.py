@@ -72,7 +72,13 @@ def keep_first_vs_latest(bronze: DataFrame) -> DataFrame:
 
 
 def as_of_snapshot(bronze: DataFrame, known_at: Column) -> DataFrame:
-    """Silver as known at ``known_at``: the latest valid reading per key fetched by then."""
+    """Silver as known at ``known_at``: the latest valid reading per key fetched by then.
+
+    On a compacted Bronze partitioned by ``fetch_date`` the bound also prunes
+    the later fetch days.
+    """
+    if "fetch_date" in bronze.columns:
+        bronze = bronze.where(F.col("fetch_date") <= F.to_date(known_at))
     v = valid_readings(bronze).where(F.col("fetched_at_ts") <= known_at)
     return latest_per_key(v).select(*READING_COLUMNS, "fetched_at_ts")
 

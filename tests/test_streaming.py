@@ -207,3 +207,18 @@ def test_rebuild_from_bronze_uses_a_fresh_table_and_checkpoint(spark, tmp_path):
     a = _rows(spark.read.parquet(first).select(*STATE_COLUMNS))
     b = _rows(spark.read.parquet(second).select(*STATE_COLUMNS))
     assert a == b == _rows(bronze_latest(_bronze(spark)))
+
+
+def test_snapshot_on_compacted_bronze_prunes_later_days(spark, tmp_path):
+    from gridrev.operators.compaction import compact_bronze
+    from gridrev.operators.history import as_of_snapshot
+    from gridrev.operators.serving import instant
+
+    bronze = _bronze(spark).select(*READING_COLUMNS)
+    out = str(tmp_path / "compacted")
+    compact_bronze(bronze, out)
+    known_at = instant("2025-09-02T12:00Z")
+    on_compacted = as_of_snapshot(spark.read.parquet(out), known_at)
+    plan = on_compacted._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(fetch_date" in plan
+    assert _rows(on_compacted) == _rows(as_of_snapshot(bronze, known_at))
