@@ -5,17 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridrev.functions.times import parse_utc
+from gridrev.operators.readings import with_parsed_times
 from gridrev.schemas import READING_COLUMNS
 
 
 def compacted(bronze: DataFrame) -> DataFrame:
-    """Distinct Bronze rows (NULL equals NULL, NaN equals NaN) with their UTC fetch date."""
-    return bronze.select(*READING_COLUMNS).distinct().withColumn("fetch_date", F.to_date(parse_utc("fetched_at")))
+    """Distinct Bronze rows (NULL equals NULL, NaN equals NaN) with their UTC fetch date.
+
+    The parsed times are kept beside the texts, so analytics over the
+    compacted history need not parse them again.
+    """
+    rows = with_parsed_times(bronze.select(*READING_COLUMNS).distinct())
+    return rows.withColumn("fetch_date", F.to_date("fetched_at_ts"))
 
 
 def compact_bronze(bronze: DataFrame, out: str) -> None:
-    """Write the compacted history to ``out``, partitioned by fetch date.
+    """Write the compacted history to ``out``, partitioned by fetch date, with parsed times.
 
     The write goes to a new location and is committed whole, so the source
     stays valid until the new table is complete.

@@ -42,16 +42,16 @@ REASONS = ["all_null", "missing_key", "missing_bounds", "missing_fetch", "bad_bo
 def with_parsed_times(df: DataFrame) -> DataFrame:
     """Add ``fetched_at_ts``, ``window_start`` and ``window_end`` parsed from the texts.
 
-    The parsed values come out of a one-row generator, so a later filter on
-    them cannot be pushed below the parse and make Spark parse every text a
-    second time.
+    Columns already present (a compacted Bronze stores them) are used as
+    they are.  The parsed values come out of a one-row generator, so a later
+    filter on them cannot be pushed below the parse and make Spark parse
+    every text a second time.
     """
-    parsed = F.struct(
-        parse_utc("fetched_at").alias("fetched_at_ts"),
-        parse_utc("from_ts").alias("window_start"),
-        parse_utc("to_ts").alias("window_end"),
-    )
-    return df.select("*", F.inline(F.array(parsed)))
+    wanted = {"fetched_at_ts": "fetched_at", "window_start": "from_ts", "window_end": "to_ts"}
+    missing = [parse_utc(text).alias(name) for name, text in wanted.items() if name not in df.columns]
+    if not missing:
+        return df
+    return df.select("*", F.inline(F.array(F.struct(*missing))))
 
 
 def is_valid() -> Column:

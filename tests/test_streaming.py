@@ -222,3 +222,20 @@ def test_snapshot_on_compacted_bronze_prunes_later_days(spark, tmp_path):
     plan = on_compacted._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(fetch_date" in plan
     assert _rows(on_compacted) == _rows(as_of_snapshot(bronze, known_at))
+
+
+def test_history_over_compacted_bronze_uses_stored_times(spark, tmp_path):
+    from gridrev.operators.compaction import compact_bronze
+    from gridrev.operators.history import revision_counts
+
+    bronze = _bronze(spark).select(*READING_COLUMNS)
+    out = str(tmp_path / "compacted")
+    compact_bronze(bronze, out)
+    stored = spark.read.parquet(out)
+    assert {"fetched_at_ts", "window_start", "window_end"} <= set(stored.columns)
+    on_compacted = revision_counts(stored)
+    plan = on_compacted._jdf.queryExecution().executedPlan().toString()
+    assert "RLIKE" not in plan
+    # Exact repeats are gone from the compacted table, so only reading counts may differ.
+    cols = [c for c in on_compacted.columns if c != "readings"]
+    assert _rows(on_compacted.select(*cols)) == _rows(revision_counts(bronze).select(*cols))
