@@ -39,7 +39,7 @@ def _end(start):
 def silver(spark, readings):
     rows = [
         (None, f"2026-02-05T{s}Z", f"2026-02-05T{_end(s)}Z", float(f), float(a), "moderate",
-         f"2026-02-05T{t}+00:00", "carbonintensity.uk/intensity", "NATIONAL")
+         f"2026-02-05T{t}+00:00", "gridapi.example/intensity", "NATIONAL")
         for s, f, a, t in RUN
     ]
     df = readings(rows).withColumn("event_id", window_key("from_ts", "to_ts"))
@@ -68,7 +68,7 @@ def test_status_texts(silver):
     s = serving.status_summary(silver).first()
     assert s.coverage_text == "2026-02-05 20:00:00+00:00 → 2026-02-05 23:30:00+00:00"
     assert s.latest_fetch_text == "2026-02-05 23:58:18.928710+00:00"
-    assert s.source_text == "carbonintensity.uk/intensity"
+    assert s.source_text == "gridapi.example/intensity"
 
 
 def test_warm_up_trend_and_distribution(silver):
