@@ -88,30 +88,19 @@ def actual_change_log(bronze: DataFrame) -> DataFrame:
 
     Exact repeated rows count once: a repeat sits next to its twin in reading
     order with the same actual, so it is never emitted and needs no separate
-    de-duplication pass.
+    de-duplication pass.  One ordered scan flags the changes and numbers them.
     """
     v = valid_readings(bronze).select(*ORDER_COLUMNS, "event_id")
     scanned = ordered_scan(
-        v, group=["event_id"], order=ORDER_COLUMNS, bucket=_fetch_day(), prev=True
+        v, group=["event_id"], order=ORDER_COLUMNS, bucket=_fetch_day(), changes=["actual_gco2_kwh"]
     )
-    prev_actual = F.col("_prev.actual_gco2_kwh")
-    emitted = scanned.where(F.col("_prev").isNull() | ~_same(F.col("actual_gco2_kwh"), prev_actual)).select(
-        *ORDER_COLUMNS, "event_id", prev_actual.alias("previous_actual"), F.lit(1).alias("_one")
-    )
-    numbered = ordered_scan(
-        emitted,
-        group=["event_id"],
-        order=ORDER_COLUMNS,
-        bucket=_fetch_day(),
-        carry=["previous_actual"],
-        running_sum="_one",
-    )
-    return numbered.select(
+    emitted = scanned.where("_changed")
+    return emitted.select(
         "event_id",
-        F.col("_running").cast("int").alias("seq"),
+        F.col("_changes").cast("int").alias("seq"),
         "fetched_at_ts",
         F.col("actual_gco2_kwh").alias("actual"),
-        F.when(F.col("_running") > 1, F.col("previous_actual")).alias("previous_actual"),
+        F.when(F.col("_changes") > 1, F.col("_prev.actual_gco2_kwh")).alias("previous_actual"),
     )
 
 

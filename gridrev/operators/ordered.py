@@ -29,6 +29,7 @@ def ordered_scan(
     running_sum: str | None = None,
     running_max_before: str | None = None,
     group_rows: bool = False,
+    changes: list[str] | None = None,
 ) -> DataFrame:
     """Add scan columns to ``df`` for rows ordered by ``order`` within ``group``.
 
@@ -41,7 +42,11 @@ def ordered_scan(
       the row;
     * ``_max_before``: greatest ``running_max_before`` over the earlier rows of
       the group, NULL for the first;
-    * ``_group_rows``: the number of rows of the group.
+    * ``_group_rows``: the number of rows of the group;
+    * ``_changed`` / ``_changes``: whether the row is the group's first or
+      differs from the previous row in any of ``changes`` (NULL equals NULL,
+      NaN equals NaN), and how many such rows there are up to and including
+      it.
 
     Group columns must be non-NULL.  Only ``group``, ``order``, ``carry`` and
     the running columns are kept; pass any other needed column in ``carry``.
@@ -49,7 +54,10 @@ def ordered_scan(
     (field by field, NULL first); the per-bucket summary is taken from the
     same shuffled rows, so Spark reuses that shuffle and reads the input once.
     """
-    carry = [c for c in (carry or []) if c not in order and c not in group]
+    changes = list(changes or [])
+    carry = [c for c in (carry or []) + changes if c not in order and c not in group]
+    carry = list(dict.fromkeys(carry))
+    prev = prev or bool(changes)
     fields = order + carry
     running = [c for c in dict.fromkeys((running_sum, running_max_before)) if c and c not in fields + group]
     keys = group + ["_bucket"]
@@ -77,6 +85,18 @@ def ordered_scan(
         local["_max_local"] = F.max(value(running_max_before)).over(w.rowsBetween(Window.unboundedPreceding, -1))
         summary_aggs.append(F.max(value(running_max_before)).alias("_bucket_max"))
     data = data.withColumns(local)
+    if changes:
+        # A row's own flag is known inside its bucket except for the bucket's
+        # first row, which is settled against the previous bucket's last row.
+        local_flag = F.when(
+            F.col("_prev_local").isNotNull(), _differs(F.col("_row"), F.col("_prev_local"), changes).cast("int")
+        )
+        data = data.withColumn("_flag_local", local_flag).withColumn(
+            "_flags_local", F.sum(F.coalesce("_flag_local", F.lit(0))).over(w.rowsBetween(Window.unboundedPreceding, 0))
+        )
+        summary_aggs.append(F.sum(F.coalesce("_flag_local", F.lit(0))).alias("_bucket_flags"))
+        if not next_:
+            summary_aggs.append(F.min("_row").alias("_first"))
 
     wb = Window.partitionBy(*group).orderBy("_bucket")
     before = wb.rowsBetween(Window.unboundedPreceding, -1)
@@ -92,6 +112,15 @@ def ordered_scan(
         carried["_max_bucket_before"] = F.max("_bucket_max").over(before)
     if group_rows:
         carried["_rows_of_group"] = F.sum("_bucket_rows").over(Window.partitionBy(*group))
+    if changes:
+        first_flag = (F.lag("_last").over(wb).isNull() | _differs(F.col("_first"), F.lag("_last").over(wb), changes)).cast(
+            "int"
+        )
+        summary = summary.withColumn("_first_flag", first_flag)
+        carried["_first_flag"] = F.col("_first_flag")
+        carried["_flags_before"] = F.coalesce(
+            F.sum(F.col("_first_flag") + F.col("_bucket_flags")).over(before), F.lit(0)
+        )
     summary = summary.select(*keys, *[v.alias(k) for k, v in carried.items()])
 
     out = data.join(summary, keys, "left")
@@ -106,11 +135,22 @@ def ordered_scan(
         result["_max_before"] = F.greatest("_max_local", "_max_bucket_before")
     if group_rows:
         result["_group_rows"] = F.col("_rows_of_group")
+    if changes:
+        result["_changed"] = F.coalesce(F.col("_flag_local"), F.col("_first_flag")) == 1
+        result["_changes"] = F.col("_flags_before") + F.col("_first_flag") + F.col("_flags_local")
     return out.select(
         *group, *[F.col(f"_row.{c}").alias(c) for c in fields], *running, *[v.alias(k) for k, v in result.items()]
     )
 
 
+def _differs(a: Column, b: Column, fields: list[str]) -> Column:
+    """True when two row structs differ in any of ``fields`` (NULL-safe; NaN equals NaN)."""
+    out = F.lit(False)
+    for f in fields:
+        out = out | ~a.getField(f).eqNullSafe(b.getField(f))
+    return out
+
+
 def with_day_context(df: DataFrame, ts: str, lookback_seconds: int = 0, lookahead_seconds: int = 0) -> DataFrame:
     """Copy rows into neighbouring day buckets so day-local windows see their context.
 

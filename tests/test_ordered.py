@@ -45,3 +45,18 @@ def test_day_context_matches_trailing_range(spark):
     split = ctx.withColumn("c", F.count("v").over(w)).where("_home").select("id", "c")
     whole = df.withColumn("c", F.count("v").over(Window.partitionBy("g").orderBy("t").rangeBetween(-day + 1, 0)))
     assert sorted(map(tuple, split.collect())) == sorted(map(tuple, whole.select("id", "c").collect()))
+
+
+def test_change_count_matches_whole_group_window(spark):
+    df = _frame(spark).withColumn("v2", F.when(F.col("v") == 2.0, F.lit(float("nan"))).otherwise(F.col("v")))
+    scanned = ordered_scan(df, ["g"], ["ts", "id"], F.to_date("ts"), changes=["v2"]).select(
+        "id", "_changed", "_changes"
+    )
+    w = Window.partitionBy("g").orderBy("ts", "id")
+    flagged = df.withColumn("_p", F.lag(F.struct("v2")).over(w)).withColumn(
+        "_changed", F.col("_p").isNull() | ~F.col("v2").eqNullSafe(F.col("_p.v2"))
+    )
+    brute = flagged.withColumn(
+        "_changes", F.sum(F.col("_changed").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    ).select("id", "_changed", "_changes")
+    assert sorted(map(tuple, scanned.collect())) == sorted(map(tuple, brute.collect()))
