@@ -107,51 +107,38 @@ def actual_change_log(bronze: DataFrame) -> DataFrame:
 def window_versions(bronze: DataFrame) -> DataFrame:
     """Per window, runs of unchanged (forecast, actual, index) with validity intervals in fetch time.
 
-    One scan over all readings finds where a run starts and numbers the
-    rows; a second scan over the run starts alone numbers the versions and
-    finds where the next one begins.
+    One ordered scan numbers the versions (a reading starts one when any of
+    the three differs from the reading before it).  An aggregate per key and
+    version gives its first fetch, size and values; each version then finds
+    the next one by an equi-join on ``version + 1``.
     """
-    v = valid_readings(bronze).select("event_id", *ORDER_COLUMNS, F.lit(1).alias("_one"))
+    v = valid_readings(bronze).select("event_id", *ORDER_COLUMNS)
     rows = ordered_scan(
-        v, group=["event_id"], order=ORDER_COLUMNS, bucket=_fetch_day(), prev=True, running_sum="_one", group_rows=True
-    )
-    p = F.col("_prev")
-    starts_run = (
-        p.isNull()
-        | ~_same(F.col("forecast_gco2_kwh"), p.forecast_gco2_kwh)
-        | ~_same(F.col("actual_gco2_kwh"), p.actual_gco2_kwh)
-        | ~_same(F.col("index"), p["index"])
-    )
-    starts = rows.where(starts_run).select(
-        "event_id",
-        F.col("_running").alias("_row"),
-        "fetched_at_ts",
-        "forecast_gco2_kwh",
-        "actual_gco2_kwh",
-        "index",
-        "_group_rows",
-        F.lit(1).alias("_one"),
-    )
-    chained = ordered_scan(
-        starts,
+        v,
         group=["event_id"],
-        order=["_row"],
+        order=ORDER_COLUMNS,
         bucket=_fetch_day(),
-        carry=["fetched_at_ts", "forecast_gco2_kwh", "actual_gco2_kwh", "index", "_group_rows"],
-        next_=True,
-        running_sum="_one",
+        changes=["forecast_gco2_kwh", "actual_gco2_kwh", "index"],
     )
-    n = F.col("_next")
-    return chained.select(
+    versions = rows.groupBy("event_id", F.col("_changes").alias("version")).agg(
+        F.min("fetched_at_ts").alias("valid_from"),
+        F.count(F.lit(1)).alias("readings"),
+        F.min(F.struct("fetched_at_ts", "forecast_gco2_kwh", "actual_gco2_kwh", "index")).alias("_first"),
+    )
+    following = versions.select(
+        "event_id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to")
+    )
+    linked = versions.join(following, ["event_id", "version"], "left")
+    return linked.select(
         "event_id",
-        F.col("_running").cast("int").alias("version"),
-        F.col("fetched_at_ts").alias("valid_from"),
-        n.fetched_at_ts.alias("valid_to"),
-        n.isNull().alias("is_current"),
-        F.col("forecast_gco2_kwh").alias("forecast"),
-        F.col("actual_gco2_kwh").alias("actual"),
-        F.col("index"),
-        (F.coalesce(n["_row"], F.col("_group_rows") + 1) - F.col("_row")).alias("readings"),
+        F.col("version").cast("int").alias("version"),
+        "valid_from",
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
+        F.col("_first.forecast_gco2_kwh").alias("forecast"),
+        F.col("_first.actual_gco2_kwh").alias("actual"),
+        F.col("_first.index").alias("index"),
+        "readings",
     )
 
 
