@@ -28,7 +28,6 @@ def ordered_scan(
     next_: bool = False,
     running_sum: str | None = None,
     running_max_before: str | None = None,
-    group_rows: bool = False,
     changes: list[str] | None = None,
 ) -> DataFrame:
     """Add scan columns to ``df`` for rows ordered by ``order`` within ``group``.
@@ -42,7 +41,6 @@ def ordered_scan(
       the row;
     * ``_max_before``: greatest ``running_max_before`` over the earlier rows of
       the group, NULL for the first;
-    * ``_group_rows``: the number of rows of the group;
     * ``_changed`` / ``_changes``: whether the row is the group's first or
       differs from the previous row in any of ``changes`` (NULL equals NULL,
       NaN equals NaN), and how many such rows there are up to and including
@@ -71,6 +69,8 @@ def ordered_scan(
     w = Window.partitionBy(*keys).orderBy("_row")
 
     local = {"_rn": F.row_number().over(w)}
+    # The bucket size reads a window output, which keeps the summary on the
+    # same shuffled rows as the scan (one exchange, reused).
     summary_aggs = [F.max("_rn").alias("_bucket_rows")]
     if prev:
         local["_prev_local"] = F.lag("_row").over(w)
@@ -110,8 +110,6 @@ def ordered_scan(
         carried["_sum_before"] = F.coalesce(F.sum("_bucket_sum").over(before), F.lit(0))
     if running_max_before:
         carried["_max_bucket_before"] = F.max("_bucket_max").over(before)
-    if group_rows:
-        carried["_rows_of_group"] = F.sum("_bucket_rows").over(Window.partitionBy(*group))
     if changes:
         first_flag = (F.lag("_last").over(wb).isNull() | _differs(F.col("_first"), F.lag("_last").over(wb), changes)).cast(
             "int"
@@ -133,8 +131,6 @@ def ordered_scan(
         result["_running"] = F.col("_running_local") + F.col("_sum_before")
     if running_max_before:
         result["_max_before"] = F.greatest("_max_local", "_max_bucket_before")
-    if group_rows:
-        result["_group_rows"] = F.col("_rows_of_group")
     if changes:
         result["_changed"] = F.coalesce(F.col("_flag_local"), F.col("_first_flag")) == 1
         result["_changes"] = F.col("_flags_before") + F.col("_first_flag") + F.col("_flags_local")
