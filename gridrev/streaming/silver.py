@@ -38,7 +38,9 @@ def silver_batch(
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        rows = with_quarantine_reason(batch.select(*READING_COLUMNS)).persist()
+        rows = with_quarantine_reason(batch.select(*READING_COLUMNS))
+        if quarantine_path:
+            rows = rows.persist()  # read twice: quarantine write, then Silver
         try:
             if quarantine_path:
                 (
@@ -55,7 +57,8 @@ def silver_batch(
             if after_merge is not None:
                 after_merge(merged, batch_id)
         finally:
-            rows.unpersist()
+            if quarantine_path:
+                rows.unpersist()
 
     return apply
 
