@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridrev.functions.codec import decode_reading, encode_value
 from gridrev.operators.readings import ORDER_COLUMNS, latest_per_key, valid_readings
-from gridrev.operators.upsert import upsert
+from gridrev.operators.upsert import merge_into_silver, read_silver, upsert
 from gridrev.schemas import READING_COLUMNS, STATE_COLUMNS
 
 # Columns compared to tell a fetch-time-only update from a change of values.
@@ -69,32 +69,29 @@ def upsert_change_kinds(state: DataFrame, bronze: DataFrame) -> DataFrame:
     return j.groupBy(kind.alias("kind")).agg(F.count(F.lit(1)).alias("key_count"))
 
 
-def replay_statistics(bronze: DataFrame) -> DataFrame:
-    """How Silver grows when Bronze is applied one UTC fetch day at a time, in date order.
+def replay_by_day(spark: SparkSession, bronze: DataFrame, path: str) -> DataFrame:
+    """Apply Bronze to an empty Silver at ``path`` one UTC fetch day at a time, and record its growth.
 
     Per batch date: valid readings, keys first seen that day (inserted), keys
-    seen before and present again (updated), and Silver's size after it.
-    Computed in one pass: a key is inserted on its first fetch day and
-    updated on each later day it appears.
+    seen before and present again (updated), and Silver's rows after it.  All
+    figures but the readings are counted on the Silver table itself.
     """
-    v = valid_readings(bronze).withColumn("batch_date", F.to_date("fetched_at_ts"))
-    per_date = v.groupBy("batch_date").agg(F.count(F.lit(1)).alias("readings"))
-    key_days = v.select("event_id", "batch_date").distinct()
-    first = key_days.groupBy("event_id").agg(F.min("batch_date").alias("_first_date"))
-    kinds = (
-        key_days.join(first, "event_id")
-        .groupBy("batch_date")
-        .agg(
-            F.count_if(F.col("batch_date") == F.col("_first_date")).alias("inserted"),
-            F.count_if(F.col("batch_date") > F.col("_first_date")).alias("updated"),
-        )
-    )
-    grow = Window.orderBy("batch_date").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        per_date.join(kinds, "batch_date")
-        .withColumn("silver_rows", F.sum("inserted").over(grow))
-        .select("batch_date", "readings", "inserted", "updated", "silver_rows")
-    )
+    valid = valid_readings(bronze).withColumn("batch_date", F.to_date("fetched_at_ts")).persist()
+    try:
+        # One entry per day of the history.
+        days = sorted((r["batch_date"], r["count"]) for r in valid.groupBy("batch_date").count().collect())
+        growth, before = [], 0
+        for day, readings in days:
+            latest = latest_per_key(valid.where(F.col("batch_date") == F.lit(day)), "event_id", ["window_start", "window_end"]).persist()
+            merge_into_silver(spark, latest, path)
+            keys, after = latest.count(), read_silver(spark, path).count()
+            growth.append((day, readings, after - before, keys - (after - before), after))
+            before = after
+            latest.unpersist()
+    finally:
+        valid.unpersist()
+    columns = "batch_date date, readings bigint, inserted bigint, updated bigint, silver_rows bigint"
+    return spark.createDataFrame(growth, columns)
 
 
 def round_trip(state: DataFrame) -> DataFrame:
@@ -102,3 +99,31 @@ def round_trip(state: DataFrame) -> DataFrame:
     msgs = state.select(F.encode(F.col("event_id"), "UTF-8").alias("key"), encode_value(*READING_COLUMNS))
     r = decode_reading("value")
     return msgs.select(*[r.getField(c).alias(c) for c in READING_COLUMNS], "key", "value")
+
+
+def silver_differences(rebuilt: DataFrame, live: DataFrame) -> DataFrame:
+    """Keys whose live row differs from the rebuilt one, with the first reason that applies.
+
+    ``missing``: no live row; ``extra``: no rebuilt row; ``duplicated``: several
+    live rows, even equal ones; ``changed``: another value in any reading column.
+    The reading columns are the rebuilt row's.
+    """
+    values = [c for c in READING_COLUMNS if c != "event_id"]
+    found = live.groupBy("event_id").agg(
+        F.count("event_id").alias("live_rows"), F.any_value(F.struct(*values)).alias("live")
+    )
+    both = rebuilt.select("event_id", F.struct(*values).alias("row")).join(found, "event_id", "full")
+    same = F.lit(True)
+    for c in values:
+        same = same & F.col(f"row.{c}").eqNullSafe(F.col(f"live.{c}"))
+    difference = (
+        F.when(F.col("live_rows").isNull(), "missing")
+        .when(F.col("row").isNull(), "extra")
+        .when(F.col("live_rows") > 1, "duplicated")
+        .when(~same, "changed")
+    )
+    return (
+        both.withColumn("difference", difference)
+        .where(F.col("difference").isNotNull())
+        .select("event_id", "difference", F.coalesce("live_rows", F.lit(0)).cast("bigint").alias("live_rows"), "row.*")
+    )

@@ -146,36 +146,30 @@ def actual_settlement_lag(bronze: DataFrame) -> DataFrame:
     """Per window: when the first actual arrived and when the final actual settled, after its end.
 
     The final run is the longest tail of readings whose actual equals the
-    latest reading's; it starts after the last reading that differs.
+    latest reading's, so it starts at the last reading whose actual differs from
+    the one before it.
     """
-    v = valid_readings(bronze).withColumn("_order", reading_order())
-    last = v.groupBy("event_id").agg(
-        F.max("_order").alias("_last"),
+    rows = ordered_scan(
+        valid_readings(bronze).select("event_id", *ORDER_COLUMNS, "window_end"),
+        group=["event_id"],
+        order=ORDER_COLUMNS,
+        bucket=_fetch_day(),
+        carry=["window_end"],
+        changes=["actual_gco2_kwh"],
+    )
+    lags = rows.groupBy("event_id").agg(
         F.max(F.struct(*ORDER_COLUMNS, "window_end")).getField("window_end").alias("window_end"),
         F.min(F.when(is_measured("actual_gco2_kwh"), F.col("fetched_at_ts"))).alias("first_actual_at"),
+        F.max(F.when(F.col("_changed"), F.col("fetched_at_ts"))).alias("settled_at"),
     )
-    marked = v.join(last, "event_id")
-    breaks = marked.groupBy("event_id").agg(
-        F.max(F.when(~_same(F.col("actual_gco2_kwh"), F.col("_last.actual_gco2_kwh")), F.col("_order"))).alias(
-            "_last_break"
-        )
-    )
-    tail = marked.join(breaks, "event_id").where(
-        F.col("_last_break").isNull() | (F.col("_order") > F.col("_last_break"))
-    )
-    settled = tail.groupBy("event_id").agg(F.min("fetched_at_ts").alias("settled_at"))
-    out = last.join(settled, "event_id")
 
-    def minutes(ts: str) -> Column:
-        return (F.unix_micros(ts) - F.unix_micros("window_end")) / F.lit(60_000_000.0)
+    def minutes_after_end(at: str) -> Column:
+        return (F.unix_micros(at) - F.unix_micros("window_end")) / F.lit(60_000_000.0)
 
-    return out.select(
-        "event_id",
-        "window_end",
-        "first_actual_at",
-        "settled_at",
-        minutes("first_actual_at").alias("first_lag_minutes"),
-        minutes("settled_at").alias("settle_lag_minutes"),
+    return lags.select(
+        "*",
+        minutes_after_end("first_actual_at").alias("first_lag_minutes"),
+        minutes_after_end("settled_at").alias("settle_lag_minutes"),
     )
 
 

@@ -10,6 +10,7 @@ from gridrev.functions.keys import window_key
 from gridrev.functions.measures import is_measured
 from gridrev.functions.times import on_half_hour, parse_utc, seconds_between
 from gridrev.operators.ordered import ordered_scan
+from gridrev.operators.serving import instant
 from gridrev.operators.readings import valid_readings, with_quarantine_reason
 from gridrev.schemas import READING_COLUMNS
 
@@ -238,6 +239,35 @@ def state_window_gaps(state: DataFrame) -> DataFrame:
     return gap_runs(v.select("scope", "window_start").distinct())
 
 
+def scope_outage_status(state: DataFrame, as_of, threshold_hours: float = 1) -> DataFrame:
+    """Per series, its newest gap in Silver and whether that is longer than the threshold.
+
+    A series that stopped has a gap from its last window up to the last half hour
+    that has ended by ``as_of``; otherwise the latest run of missing windows
+    counts.  A series without a gap gets NULL bounds.
+    """
+    half_hour = F.expr("INTERVAL 30 MINUTES")
+    v = state.where(F.col("scope").isNotNull()).withColumn("window_start", parse_utc("from_ts"))
+    start = F.when(on_half_hour("window_start"), F.col("window_start"))
+    last_ended = F.timestamp_micros((F.floor(F.unix_micros(instant(as_of)) / HALF_HOUR_US) * HALF_HOUR_US).cast("bigint"))
+    series = v.groupBy("scope").agg(F.max(start).alias("last")).withColumn("ended", last_ended)
+    # A window after as_of says nothing about outages before it.
+    inner = state_window_gaps(state).where(F.col("gap_start") + half_hour <= instant(as_of))
+    gap_end = F.least("gap_end", last_ended)
+    newest = inner.groupBy("scope").agg(F.max(F.struct("gap_start", gap_end.alias("gap_end"))).alias("inner"))
+    since = F.col("last") + half_hour
+    stopped = F.when(since < F.col("ended"), F.struct(since.alias("gap_start"), F.col("ended").alias("gap_end")))
+    found = series.join(newest, "scope", "left").select("scope", F.coalesce(stopped, F.col("inner")).alias("gap"))
+    length = F.unix_micros("gap.gap_end") - F.unix_micros("gap.gap_start")
+    return found.select(
+        "scope",
+        "gap.gap_start",
+        "gap.gap_end",
+        F.coalesce((length / HALF_HOUR_US).cast("bigint"), F.lit(0)).alias("missing_windows"),
+        F.coalesce(length > threshold_hours * 2 * HALF_HOUR_US, F.lit(False)).alias("in_outage"),
+    )
+
+
 def quarantine_summary(bronze: DataFrame) -> DataFrame:
     """Rejected readings per UTC fetch day and reason, to watch upstream quality over time.
 

@@ -280,8 +280,6 @@ def missing_actuals(state: DataFrame, as_of, grace_hours: int = 24) -> DataFrame
     v = serving_view(state)
     cutoff = instant(as_of) - F.make_dt_interval(F.lit(0), F.lit(grace_hours))
     late = v.where((F.col("window_end") <= cutoff) & F.col("actual").isNull())
-    if "window_date" in v.columns:
-        late = late.where(F.col("window_date") <= F.to_date(cutoff))
     return late.select(
         "event_id",
         "scope",

@@ -8,23 +8,28 @@ unmatched rows, insert new keys and delete nothing; NULL measures in the
 winner overwrite values.
 
 On disk Silver is Parquet partitioned by ``window_date``, the UTC date of the
-window start.  A key never moves between dates, because the key is the hash
-of the bound texts.  An upsert therefore reads only the dates its updates
-touch, merges them, and overwrites exactly those partitions (dynamic partition
-overwrite); other dates are not rewritten.  This is not atomic across
-partitions: run one writer per table; a crash mid-commit is repaired by
-replaying the batch, which the rules make idempotent.
+window start.  An upsert reads the dates its updates touch, and those where a
+key stood before its bounds changed, merges them, and overwrites exactly those
+partitions; other dates are not rewritten.  Overwriting replaces one date after
+another, so the merged rows are first written to a staging folder named after
+the batch: when a batch is replayed after a crash, a complete staging folder is
+applied as it is, since Silver may by then lack rows.  Run one writer per table.
+
+A date that a key moved away from gets one row without a key, so that it is
+written even if no key is left; readers (``read_silver``) leave such rows out.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridrev.functions.times import parse_utc
 from gridrev.operators.readings import latest_per_key
-from gridrev.schemas import SILVER_COLUMNS
-from gridrev.sources.tables import path_exists
+from gridrev.schemas import SILVER_COLUMNS, SILVER_SCHEMA
+from gridrev.sources.tables import path_exists, remove_folder
 
 
 def upsert(target: DataFrame, updates: DataFrame, key: str = "event_id", newer_wins: bool = True) -> DataFrame:
@@ -77,34 +82,64 @@ def create_silver(latest: DataFrame, path: str) -> None:
     write_partitions(to_silver_rows(latest), path)
 
 
+def silver_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Silver as stored, rows without a key included; empty when there is no table yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], SILVER_SCHEMA)
+    return spark.read.schema(SILVER_SCHEMA).parquet(path).select(*SILVER_COLUMNS)
+
+
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     """The whole current Silver table (lazy; date filters prune partitions)."""
-    return spark.read.parquet(path)
+    return silver_rows(spark, path).where(F.col("event_id").isNotNull())
 
 
-def touched_dates(updates: DataFrame, partition: str = "window_date") -> list:
-    """Distinct partition values of a batch (one per day, so a small list)."""
-    return [r[0] for r in updates.select(partition).distinct().collect()]
+def touched_dates(updates: DataFrame, target: DataFrame) -> tuple[set, set]:
+    """Dates of the updates, and other dates where their keys stand now (one per day, so small sets)."""
+    new = updates.select("event_id", F.col("window_date").alias("new_date"))
+    moved = target.select("event_id", "window_date").join(new, "event_id").where("new_date <> window_date")
+    both = new.select(F.col("new_date").alias("day"), F.lit(True).alias("is_new")).unionByName(
+        moved.select(F.col("window_date").alias("day"), F.lit(False).alias("is_new"))
+    )
+    days = both.distinct().collect()
+    dates = {r["day"] for r in days if r["is_new"]}
+    return dates, {r["day"] for r in days} - dates
 
 
 def merge_into_silver(
-    spark: SparkSession, latest: DataFrame, path: str, newer_wins: bool = True
+    spark: SparkSession, latest: DataFrame, path: str, newer_wins: bool = True, batch: str | None = None
 ) -> DataFrame:
     """Upsert a batch of latest readings into Silver at ``path``, creating it when absent.
 
-    Returns the merged rows of the touched dates as written (read back).
+    ``batch`` names the batch; a caller that may replay one must give it and
+    clear the staging folder of a batch (``staging_folder``) once a later one is in.
+    Returns the rows of the touched dates as stored.  A batch without rows
+    changes nothing.
     """
-    rows = to_silver_rows(latest).persist()
-    try:
-        if not path_exists(spark, path):
-            write_partitions(rows, path)
-            return spark.read.parquet(path)
-        dates = touched_dates(rows)
-        if not dates:
-            return spark.read.parquet(path).limit(0)
-        target = spark.read.parquet(path).where(F.col("window_date").isin(dates)).select(*SILVER_COLUMNS)
-        merged = upsert(target, rows, newer_wins=newer_wins)
-        write_partitions(merged, path)
-        return spark.read.parquet(path).where(F.col("window_date").isin(dates))
-    finally:
-        rows.unpersist()
+    staging = staging_folder(path, batch or uuid.uuid4().hex)
+    if not path_exists(spark, f"{staging}/_SUCCESS"):
+        rows = to_silver_rows(latest).persist()
+        try:
+            target = read_silver(spark, path)
+            new, left = touched_dates(rows, target)
+            if not new:
+                return silver_rows(spark, path).limit(0)
+            merged = upsert(target.where(F.col("window_date").isin(new | left)), rows, newer_wins=newer_wins)
+            if left:
+                # A row without a key keeps the date in what is written, even if all its keys moved away.
+                days = spark.createDataFrame([(d,) for d in left], "window_date date")
+                merged = merged.unionByName(days, allowMissingColumns=True)
+            merged.write.mode("overwrite").parquet(staging)
+        finally:
+            rows.unpersist()
+    staged = spark.read.schema(SILVER_SCHEMA).parquet(staging)
+    write_partitions(staged, path)
+    dates = [r[0] for r in staged.select("window_date").distinct().collect()]
+    if batch is None:
+        remove_folder(spark, staging)
+    return silver_rows(spark, path).where(F.col("window_date").isin(dates))
+
+
+def staging_folder(path: str, batch: str) -> str:
+    """Where the merged rows of a batch are before they replace those in Silver."""
+    return f"{path.rstrip('/')}_staging/{batch}"

@@ -8,6 +8,7 @@ from gridrev.operators import changes
 from gridrev.operators import history as ops
 from gridrev.plans.common import bronze_known_at, load
 from gridrev.operators.serving import instant
+from gridrev.session import job_folder
 
 
 def revision_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,4 +70,5 @@ def upsert_last_batch_wins(spark: SparkSession, folder: str) -> DataFrame:
 
 def batched_replay_convergence(spark: SparkSession, folder: str) -> DataFrame:
     """How Silver grows when Bronze is applied one fetch day at a time."""
-    return changes.replay_statistics(load(spark, folder, "bronze_readings"))
+    bronze = load(spark, folder, "bronze_readings")
+    return changes.replay_by_day(spark, bronze, f"{job_folder(spark, 'batched_replay')}/silver")

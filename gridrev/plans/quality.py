@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridrev.operators import ingest
 from gridrev.operators import quality as ops
-from gridrev.plans.common import load
+from gridrev.plans.common import load, state_as_of
 
 
 def reading_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,6 +89,12 @@ def state_window_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return ops.state_window_gaps(load(spark, folder, "window_state"))
 
 
+def scope_outage_status(spark: SparkSession, folder: str, as_of=None, threshold_hours: float = 1) -> DataFrame:
+    """Per series, its newest gap in Silver and whether it is an outage."""
+    state = load(spark, folder, "window_state")
+    return ops.scope_outage_status(state, as_of if as_of is not None else state_as_of(state), threshold_hours)
+
+
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected Bronze readings per fetch day and reason."""
     return ops.quarantine_summary(load(spark, folder, "bronze_readings"))

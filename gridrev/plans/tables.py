@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridrev.operators.ingest import DEFAULT_SOURCE
-from gridrev.operators.upsert import create_silver, merge_into_silver
-from gridrev.operators.changes import bronze_latest
+from gridrev.operators.upsert import create_silver, merge_into_silver, read_silver
+from gridrev.operators.changes import bronze_latest, silver_differences
 from gridrev.operators.compaction import compact_bronze
 from gridrev.plans.common import load
-from gridrev.schemas import READING_COLUMNS, SILVER_COLUMNS, STATE_COLUMNS
+from gridrev.schemas import READING_COLUMNS, STATE_COLUMNS
 from gridrev.session import configure, job_folder
 from gridrev.sources.messages import read_messages
 from gridrev.sources.tables import stream_table, table_file
@@ -22,7 +22,7 @@ from gridrev.streaming import monitors
 from gridrev.streaming.bronze import BRONZE_COLUMNS, append_bronze
 from gridrev.streaming.hops import run_flow
 from gridrev.streaming.refresh import read_kpis, refresh_kpis
-from gridrev.streaming.silver import maintain_silver
+from gridrev.streaming.silver import maintain_silver, rebuild_silver
 from gridrev.schemas import READING_SCHEMA
 
 
@@ -32,7 +32,7 @@ def bronze_to_silver(spark: SparkSession, folder: str, root: str | None = None)
     root = root or job_folder(spark, "bronze_to_silver")
     bronze = stream_table(spark, table_file(folder, "bronze_readings"), READING_SCHEMA)
     maintain_silver(bronze, f"{root}/silver", f"{root}/_checkpoints/silver", f"{root}/quarantine").awaitTermination()
-    return spark.read.parquet(f"{root}/silver").select(*SILVER_COLUMNS)
+    return read_silver(spark, f"{root}/silver")
 
 
 def bronze_into_silver(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -46,7 +46,7 @@ def bronze_into_silver(spark: SparkSession, folder: str, root: str | None = None
     path = f"{root}/silver"
     create_silver(load(spark, folder, "window_state").select(*STATE_COLUMNS), path)
     merge_into_silver(spark, bronze_latest(load(spark, folder, "bronze_readings")), path, newer_wins=True)
-    return spark.read.parquet(path).select(*STATE_COLUMNS)
+    return read_silver(spark, path).select(*STATE_COLUMNS)
 
 
 def messages_to_bronze(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -58,12 +58,20 @@ def messages_to_bronze(spark: SparkSession, folder: str, root: str | None = None
     return spark.read.parquet(f"{root}/bronze").select(*BRONZE_COLUMNS)
 
 
+def silver_rebuild(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Audit the live Silver: rebuild it from all of Bronze into a table of its own and list the differing keys."""
+    live = load(spark, folder, "live_silver")
+    bronze = stream_table(spark, table_file(folder, "bronze_readings"), READING_SCHEMA)
+    rebuilt = rebuild_silver(bronze, root or job_folder(spark, "silver_rebuild"))
+    return silver_differences(read_silver(spark, rebuilt), live)
+
+
 def payloads_to_silver(spark: SparkSession, folder: str, root: str | None = None, source: str = DEFAULT_SOURCE) -> DataFrame:
     """Run publish, Bronze append and Silver maintenance end to end from poll responses."""
     configure(spark)
     root = root or job_folder(spark, "payloads_to_silver")
     paths = run_flow(spark, table_file(folder, "poll_payloads"), root, source)
-    return spark.read.parquet(paths.silver).select(*STATE_COLUMNS)
+    return read_silver(spark, paths.silver).select(*STATE_COLUMNS)
 
 
 def stream_kpi_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

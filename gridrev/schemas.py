@@ -32,6 +32,12 @@ READING_SCHEMA = T.StructType(
 # Silver keeps the reading plus its parsed times and the partition column.
 SILVER_COLUMNS = READING_COLUMNS + ["fetched_at_ts", "window_start", "window_end", "window_date"]
 
+SILVER_SCHEMA = T.StructType(
+    READING_SCHEMA.fields
+    + [T.StructField(name, T.TimestampType()) for name in ("fetched_at_ts", "window_start", "window_end")]
+    + [T.StructField("window_date", T.DateType())]
+)
+
 # The columns a latest-state table exposes to its users.
 STATE_COLUMNS = READING_COLUMNS + ["fetched_at_ts"]
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -43,15 +44,17 @@ def build_session(master: str | None = None, app_name: str = "gridrev", **conf:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for tables and checkpoints written by jobs.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only when that is unset, as
-    in a local session, a fresh local folder is created and registered as the
-    checkpoint folder.
+    It is the cluster's ``spark.checkpoint.dir``.  Where that is unset, a local
+    session gets a fresh local folder, registered as its checkpoint folder.  On
+    a cluster such a folder would not be shared, so a setting is required.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = sc.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="gridrev-")
         sc.setCheckpointDir(root)
     return root.rstrip("/")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridrev.functions.measures import nan_to_null
 from gridrev.operators import serving as ops
-from gridrev.sources.tables import path_exists
+from gridrev.operators.upsert import write_partitions
 
 KPI_COLUMNS = ["scope", "event_id", "window_start", "forecast", "actual", "delta", "index", "fetched_at_ts"]
 
@@ -31,62 +31,46 @@ def write_serving_tables(spark: SparkSession, state: DataFrame, as_of, scope: st
     return spark.read.parquet(f"{out}/status")
 
 
-def newest_per_scope(silver_rows: DataFrame) -> DataFrame:
+def newest_per_scope(silver_rows: DataFrame, by: tuple[str, ...] = ("scope",)) -> DataFrame:
     """Per non-NULL series, the newest window's KPI row (greatest start, then key)."""
     v = silver_rows.where(F.col("scope").isNotNull())
-    newest = F.max(
-        F.struct(
-            "window_start",
+    return _newest(
+        v.select(
+            "scope",
             "event_id",
+            "window_start",
             nan_to_null("forecast_gco2_kwh").alias("forecast"),
             nan_to_null("actual_gco2_kwh").alias("actual"),
-            F.col("index"),
+            "index",
             "fetched_at_ts",
             "window_date",
-        )
-    ).alias("n")
-    return v.groupBy("scope").agg(newest).select(
-        "scope",
-        "n.event_id",
-        "n.window_start",
-        "n.forecast",
-        "n.actual",
-        (F.col("n.actual") - F.col("n.forecast")).alias("delta"),
-        "n.index",
-        "n.fetched_at_ts",
-        "n.window_date",
+        ),
+        by,
     )
 
 
-def refresh_kpis(spark: SparkSession, merged: DataFrame, kpi_path: str) -> None:
-    """Update the per-series KPI table after a Silver batch.
+def _newest(kpis: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    """The newest of each group of KPI rows, with its forecast error."""
+    fields = ["window_start", "event_id", "forecast", "actual", "index", "fetched_at_ts"]
+    fields += [c for c in ("window_date",) if c not in by]
+    newest = kpis.groupBy(*by).agg(F.max(F.struct(*fields)).alias("n")).select(*by, "n.*")
+    return newest.withColumn("delta", F.col("actual") - F.col("forecast"))
 
-    ``merged`` holds every Silver row of the dates the batch touched.  A
-    series' newest window is either among them or is its current KPI row on
-    an untouched date, so only series present in ``merged`` are recomputed,
-    and only their partitions of the KPI table are rewritten.
-    """
-    fresh = newest_per_scope(merged)
-    if path_exists(spark, kpi_path):
-        dates = merged.select("window_date").distinct()
-        current = spark.read.parquet(kpi_path).join(fresh.select("scope"), "scope", "left_semi")
-        kept = current.join(dates, "window_date", "left_anti").select(*fresh.columns)
-        fresh = newest_per_scope_of_kpis(fresh.unionByName(kept))
-    (
-        fresh.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("scope")
-        .parquet(kpi_path)
-    )
 
+def refresh_kpis(spark: SparkSession, merged: DataFrame, kpi_path: str) -> None:
+    """Update the KPI table after a Silver batch.
 
-def newest_per_scope_of_kpis(kpis: DataFrame) -> DataFrame:
-    """Reduce KPI candidates to the newest per series."""
-    cols = [c for c in kpis.columns if c != "scope"]
-    best = F.max(F.struct("window_start", "event_id", *[c for c in cols if c not in ("window_start", "event_id")]))
-    return kpis.groupBy("scope").agg(best.alias("n")).select("scope", *[F.col(f"n.{c}").alias(c) for c in cols])
+    ``merged`` holds every Silver row of the dates the batch touched.  The table
+    keeps the newest window per series and date, so replacing those dates is
+    enough: a series that lost its newest window falls back to the one before.
+    """
+    daily = newest_per_scope(merged, by=("scope", "window_date"))
+    # A date without any series still needs a row, or its old ones would stay.
+    days = merged.select("window_date").distinct().join(daily.select("window_date").distinct(), "window_date", "left_anti")
+    write_partitions(daily.unionByName(days, allowMissingColumns=True), kpi_path)
 
 
 def read_kpis(spark: SparkSession, kpi_path: str) -> DataFrame:
     """The KPI table as served: one row per series."""
-    return spark.read.parquet(kpi_path).select(*KPI_COLUMNS)
+    daily = spark.read.parquet(kpi_path).where(F.col("scope").isNotNull())
+    return _newest(daily, ("scope",)).select(*KPI_COLUMNS)

@@ -5,7 +5,8 @@ quarantine table with their reason.  The batch is reduced to the latest
 valid reading per key, and Silver is created from the first batch or
 upserted with it.  Ranking is not allowed on a stream, so this runs inside
 ``foreachBatch``.  Replaying a batch after a failure leaves the same state:
-quarantine output is keyed by batch id and both upsert rules are idempotent.
+quarantine output is keyed by batch id and an upsert is staged under its
+batch id before it replaces rows.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridrev.operators.readings import latest_per_key, with_quarantine_reason
-from gridrev.operators.upsert import merge_into_silver
+from gridrev.operators.upsert import merge_into_silver, staging_folder
 from gridrev.schemas import READING_COLUMNS
-from gridrev.sources.tables import stream_table
+from gridrev.sources.tables import remove_folder
 
 
 def silver_batch(
@@ -35,6 +36,8 @@ def silver_batch(
     ``after_merge`` receives the merged rows of the dates the batch touched.
     """
 
+    staged: list[str] = []  # staging folders made here that a replay may still need
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
@@ -53,7 +56,10 @@ def silver_batch(
                 )
             valid = rows.where(F.col("reason").isNull())
             latest = latest_per_key(valid)
-            merged = merge_into_silver(spark, latest, silver_path, newer_wins=newer_wins)
+            merged = merge_into_silver(spark, latest, silver_path, newer_wins=newer_wins, batch=f"batch-{batch_id}")
+            while staged:  # batches before this one are committed
+                remove_folder(spark, staged.pop())
+            staged.append(staging_folder(silver_path, f"batch-{batch_id}"))
             if after_merge is not None:
                 after_merge(merged, batch_id)
         finally:
@@ -89,8 +95,8 @@ def maintain_silver(
     return writer.start()
 
 
-def rebuild_silver(spark: SparkSession, bronze_path: str, root: str, quarantine: bool = True) -> str:
-    """Rebuild Silver from the whole Bronze history into a new folder under ``root``.
+def rebuild_silver(bronze: DataFrame, root: str, quarantine: bool = True) -> str:
+    """Rebuild Silver from a stream of the whole Bronze history into a new folder under ``root``.
 
     A rebuild needs a fresh checkpoint as well as a fresh table (a kept
     checkpoint would skip the history already read), so both go to a new
@@ -98,7 +104,6 @@ def rebuild_silver(spark: SparkSession, bronze_path: str, root: str, quarantine:
     at the returned path once the rebuild has finished.
     """
     folder = f"{root.rstrip('/')}/rebuild-{uuid.uuid4().hex[:12]}"
-    bronze = stream_table(spark, bronze_path)
     maintain_silver(
         bronze.select(*READING_COLUMNS),
         f"{folder}/silver",

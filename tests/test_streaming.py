@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from gridrev.operators.changes import bronze_latest
+from gridrev.operators.upsert import read_silver
 from gridrev.schemas import MESSAGE_SCHEMA, READING_COLUMNS, READING_SCHEMA, STATE_COLUMNS
 from gridrev.sources.messages import read_messages
 from gridrev.sources.tables import stream_table
@@ -43,7 +44,7 @@ def test_multi_batch_stream_equals_one_pass(spark, tmp_path):
     q = maintain_silver(stream, str(tmp_path / "silver"), str(tmp_path / "ckpt"), str(tmp_path / "quarantine"))
     q.awaitTermination()
     assert q.lastProgress is not None
-    got = spark.read.parquet(str(tmp_path / "silver")).select(*STATE_COLUMNS)
+    got = read_silver(spark, str(tmp_path / "silver")).select(*STATE_COLUMNS)
     assert _rows(got) == _rows(bronze_latest(bronze))
     assert spark.read.parquet(str(tmp_path / "quarantine")).select("batch_id").distinct().count() >= 1
 
@@ -53,12 +54,12 @@ def test_restart_adds_nothing_and_resume_picks_up_new_files(spark, tmp_path, rea
     readings([reading(event_id="a", actual=1.0, fetched_at="2026-02-05T20:31:00Z")]).write.mode("append").parquet(landing)
     run = lambda: maintain_silver(stream_table(spark, landing, READING_SCHEMA), silver, ckpt).awaitTermination()
     run()
-    first = _rows(spark.read.parquet(silver))
+    first = _rows(read_silver(spark, silver))
     run()
-    assert _rows(spark.read.parquet(silver)) == first
+    assert _rows(read_silver(spark, silver)) == first
     readings([reading(event_id="a", actual=2.0, fetched_at="2026-02-05T20:59:00Z")]).write.mode("append").parquet(landing)
     run()
-    assert spark.read.parquet(silver).first().actual_gco2_kwh == 2.0
+    assert read_silver(spark, silver).first().actual_gco2_kwh == 2.0
 
 
 def test_replayed_batch_changes_nothing(spark, tmp_path, readings):
@@ -66,9 +67,9 @@ def test_replayed_batch_changes_nothing(spark, tmp_path, readings):
     apply = silver_batch(spark, silver, str(tmp_path / "quarantine"))
     batch = readings([reading(event_id="a"), reading(event_id="b", from_ts="junk")])
     apply(batch, 0)
-    once = _rows(spark.read.parquet(silver))
+    once = _rows(read_silver(spark, silver))
     apply(batch, 0)
-    assert _rows(spark.read.parquet(silver)) == once
+    assert _rows(read_silver(spark, silver)) == once
     assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 1
 
 
@@ -80,7 +81,7 @@ def test_last_batch_wins_lets_a_stale_batch_overwrite(spark, tmp_path, readings)
         apply = silver_batch(spark, silver, newer_wins=rule)
         apply(newer, 0)
         apply(older, 1)
-        assert spark.read.parquet(silver).first().actual_gco2_kwh == expected
+        assert read_silver(spark, silver).first().actual_gco2_kwh == expected
 
 
 def test_bronze_ingest_restart_has_no_duplicates(spark, tmp_path):
@@ -111,29 +112,6 @@ def test_poll_count_monitor_matches_batch_and_survives_restart(spark, tmp_path):
     assert _rows(streamed) == _rows(batch)
 
 
-def test_replay_statistics_match_day_by_day_batches(spark, tmp_path):
-    from gridrev.operators.changes import replay_statistics
-    from gridrev.operators.readings import valid_readings
-
-    bronze = _bronze(spark).select(*READING_COLUMNS)
-    silver = str(tmp_path / "silver")
-    apply = silver_batch(spark, silver)
-    dated = valid_readings(bronze).withColumn("d", F.to_date("fetched_at_ts"))
-    days = [r.d for r in dated.select("d").distinct().orderBy("d").collect()]
-    seen, expected = set(), []
-    for i, day in enumerate(days):
-        batch = dated.where(F.col("d") == day)
-        keys = {r.event_id for r in batch.select("event_id").distinct().collect()}
-        apply(batch.select(*READING_COLUMNS), i)
-        expected.append((day, batch.count(), len(keys - seen), len(keys & seen), len(seen | keys)))
-        seen |= keys
-        assert spark.read.parquet(silver).count() == len(seen)
-    got = [tuple(r) for r in replay_statistics(bronze).orderBy("batch_date").collect()]
-    assert got == expected
-    final = spark.read.parquet(silver).select(*STATE_COLUMNS)
-    assert _rows(final) == _rows(bronze_latest(bronze))
-
-
 def test_end_to_end_flow_resumed_midway_matches_one_run(spark, tmp_path):
     from gridrev.schemas import PAYLOAD_SCHEMA
     from gridrev.streaming.hops import run_flow
@@ -154,8 +132,8 @@ def test_end_to_end_flow_resumed_midway_matches_one_run(spark, tmp_path):
     ranked.where(F.col("poll_id") > cut).coalesce(1).write.mode("append").parquet(landing)
     two = run_flow(spark, landing, root)
 
-    silver_one = spark.read.parquet(one.silver).select(*STATE_COLUMNS)
-    silver_two = spark.read.parquet(two.silver).select(*STATE_COLUMNS)
+    silver_one = read_silver(spark, one.silver).select(*STATE_COLUMNS)
+    silver_two = read_silver(spark, two.silver).select(*STATE_COLUMNS)
     assert _rows(silver_one) == _rows(silver_two)
     assert spark.read.parquet(one.bronze).count() == spark.read.parquet(two.bronze).count()
     assert spark.read.parquet(one.topic).count() == spark.read.parquet(two.topic).count()
@@ -174,7 +152,7 @@ def test_kpi_refresh_over_many_batches_matches_final_silver(spark, tmp_path):
         str(tmp_path / "ckpt"),
         after_merge=lambda merged, _i: refresh_kpis(spark, merged, kpis),
     ).awaitTermination()
-    expected = newest_per_scope(spark.read.parquet(silver)).drop("window_date")
+    expected = newest_per_scope(read_silver(spark, silver)).drop("window_date")
     assert _rows(read_kpis(spark, kpis)) == _rows(expected.select(*read_kpis(spark, kpis).columns))
 
 
@@ -201,8 +179,8 @@ def test_rebuild_from_bronze_uses_a_fresh_table_and_checkpoint(spark, tmp_path):
 
     bronze = str(tmp_path / "bronze")
     _bronze(spark).select(*READING_COLUMNS).write.parquet(bronze)
-    first = rebuild_silver(spark, bronze, str(tmp_path))
-    second = rebuild_silver(spark, bronze, str(tmp_path))
+    first = rebuild_silver(stream_table(spark, bronze).select(*READING_COLUMNS), str(tmp_path))
+    second = rebuild_silver(stream_table(spark, bronze).select(*READING_COLUMNS), str(tmp_path))
     assert first != second
     a = _rows(spark.read.parquet(first).select(*STATE_COLUMNS))
     b = _rows(spark.read.parquet(second).select(*STATE_COLUMNS))
