@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridrev.llm.saved import cut
+
 WHITESPACE = r"[ \x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 # Character classes that are counted; white space comes from the words, the rest are letters in lower case.
@@ -115,8 +117,9 @@ def language_references(docs: DataFrame) -> DataFrame:
         .withColumn("all_documents", F.max("documents").over(Window.partitionBy()))
         .where(F.col("documents") >= MIN_SHARE * F.col("all_documents"))
     )
-    short = F.filter("words", lambda w: (F.char_length(w) <= COMMON_LENGTH) & w.rlike(r"^\p{L}+$"))
+    short = F.filter("words", lambda w: F.char_length(w) <= COMMON_LENGTH)
     counted = rows.select("lang", F.explode(short).alias("word")).groupBy("lang", "word").agg(F.count("word").alias("n"))
+    counted = counted.where(F.col("word").rlike(r"^\p{L}+$"))
     every = counted.groupBy("word").agg(F.sum("n").alias("n")).select(F.lit(None).cast("string").alias("lang"), "word", "n")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     common = (
@@ -138,7 +141,7 @@ def language_references(docs: DataFrame) -> DataFrame:
 
 def measures(docs: DataFrame) -> DataFrame:
     """Counts and distances of every document; see ``judge``."""
-    references = language_references(docs)
+    references = cut(language_references(docs))
     languages = references.where(F.col("of").isNotNull())
     pooled = references.where(F.col("of").isNull()).select(
         F.struct("class_shares", "common", "common_shares").alias("pooled")
@@ -153,6 +156,10 @@ def measures(docs: DataFrame) -> DataFrame:
     hits = F.transform("like.common", lambda c: (F.size("words") - F.size(F.array_remove("words", c))).cast("double"))
     rows = rows.withColumn("hits", hits)
     others = F.col("n_words") - F.aggregate("hits", F.lit(0.0), lambda t, n: t + n)
+    # Columns of their own, since ``shares`` reads a histogram several times.
+    rows = rows.withColumns(
+        {"by_class": F.array(*[c.cast("double") for c in class_counts()]), "by_word": F.concat("hits", F.array(others))}
+    )
     figures = F.struct(
         "n_words",
         "word_chars",
@@ -161,11 +168,11 @@ def measures(docs: DataFrame) -> DataFrame:
         "n_repeat_words",
         F.when(
             F.char_length("text") >= MIN_CHARS_TO_COMPARE,
-            distance(shares(F.array(*[c.cast("double") for c in class_counts()])), F.col("like.class_shares")),
+            distance(shares(F.col("by_class")), F.col("like.class_shares")),
         ).alias("class_distance"),
         F.when(
             F.col("n_words") >= MIN_WORDS_TO_COMPARE,
-            distance(shares(F.concat("hits", F.array(others))), F.col("like.common_shares")),
+            distance(shares(F.col("by_word")), F.col("like.common_shares")),
         ).alias("word_distance"),
     )
     # Through a generator, since a filter on a figure would otherwise move below and repeat its whole computation.
