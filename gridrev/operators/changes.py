@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridrev.functions.codec import decode_reading, encode_value
+from gridrev.functions.codec import encode_value, with_reading
 from gridrev.operators.readings import ORDER_COLUMNS, latest_per_key, valid_readings
 from gridrev.operators.upsert import merge_into_silver, read_silver, upsert
 from gridrev.schemas import READING_COLUMNS, STATE_COLUMNS
@@ -97,8 +97,7 @@ def replay_by_day(spark: SparkSession, bronze: DataFrame, path: str) -> DataFram
 def round_trip(state: DataFrame) -> DataFrame:
     """Encode rows as keyed JSON messages and parse them back with the reading schema."""
     msgs = state.select(F.encode(F.col("event_id"), "UTF-8").alias("key"), encode_value(*READING_COLUMNS))
-    r = decode_reading("value")
-    return msgs.select(*[r.getField(c).alias(c) for c in READING_COLUMNS], "key", "value")
+    return with_reading(msgs, "_reading").select(*[f"_reading.{c}" for c in READING_COLUMNS], "key", "value")
 
 
 def silver_differences(rebuilt: DataFrame, live: DataFrame) -> DataFrame:

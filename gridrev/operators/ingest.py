@@ -14,39 +14,39 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridrev.functions.codec import encode_value, json_parses, shape_of
+from gridrev.functions.codec import encode_value, is_object, json_value, number_field, text_field
 from gridrev.functions.keys import window_key
 from gridrev.functions.times import fetch_stamp
-from gridrev.schemas import PAYLOAD_BODY_SCHEMA, READING_COLUMNS
+from gridrev.schemas import READING_COLUMNS
 
 # Provenance tag written on every reading unless the caller names another.
 DEFAULT_SOURCE = "gridapi.example/intensity"
 
 
-def _data() -> Column:
-    """The body's ``data`` array for successful polls, else NULL.
+def _data(body: Column) -> Column:
+    """The elements of a JSON body's ``data`` array, each of any type, else NULL."""
+    return F.try_variant_get(body, "$.data", "array<variant>")
 
-    A body that is not a JSON object, or has trailing text, or whose ``data``
-    is missing or not an array, reads as NULL ``data``.
-    """
-    body = F.from_json(F.col("body"), PAYLOAD_BODY_SCHEMA)
-    return F.when(F.col("http_status") == 200, body.getField("data"))
+
+def _with_data(payloads: DataFrame) -> DataFrame:
+    """Add ``_data``: the elements of a successful poll, else NULL."""
+    parsed = payloads.withColumn("_body", F.when(F.col("http_status") == 200, json_value("body")))
+    return parsed.withColumn("_data", _data(F.col("_body"))).drop("_body")
 
 
 def _has_bounds(e: Column) -> Column:
-    return e.getField("from").isNotNull() & e.getField("to").isNotNull()
+    return text_field(e, "$.from").isNotNull() & text_field(e, "$.to").isNotNull()
 
 
 def poll_elements(payloads: DataFrame) -> DataFrame:
     """One row per element of each successful poll's ``data``, with its 0-based position."""
-    with_data = payloads.withColumn("_data", _data()).where(F.col("_data").isNotNull())
-    return with_data.select(
+    return _with_data(payloads).select(
         "poll_id", "scope", F.col("fetched_at").alias("_polled_at"), F.posexplode("_data").alias("element_pos", "_e")
-    ).withColumn("element_pos", F.col("element_pos").cast("int"))
+    )
 
 
 def rejected_elements(elements: DataFrame) -> DataFrame:
-    """Elements lacking a string ``from`` or ``to``."""
+    """Elements lacking a string ``from`` or ``to``, as JSON."""
     return elements.where(~_has_bounds(F.col("_e"))).select(
         "poll_id", "scope", "element_pos", F.to_json("_e").alias("element")
     )
@@ -55,20 +55,20 @@ def rejected_elements(elements: DataFrame) -> DataFrame:
 def shape_readings(elements: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
     """Readings of the elements that have both bounds, keyed and stamped with the poll time."""
     e = F.col("_e")
-    kept = elements.where(_has_bounds(e))
-    return kept.select(
+    fields = elements.select(
         "poll_id",
         "element_pos",
-        window_key(e.getField("from"), e.getField("to"), F.col("scope")).alias("event_id"),
-        e.getField("from").alias("from_ts"),
-        e.getField("to").alias("to_ts"),
-        e.getField("intensity").getField("forecast").alias("forecast_gco2_kwh"),
-        e.getField("intensity").getField("actual").alias("actual_gco2_kwh"),
-        e.getField("intensity").getField("index").alias("index"),
+        text_field(e, "$.from").alias("from_ts"),
+        text_field(e, "$.to").alias("to_ts"),
+        number_field(e, "$.intensity.forecast").alias("forecast_gco2_kwh"),
+        number_field(e, "$.intensity.actual").alias("actual_gco2_kwh"),
+        text_field(e, "$.intensity.index").alias("index"),
         fetch_stamp("_polled_at").alias("fetched_at"),
         F.lit(source).alias("source"),
         "scope",
     )
+    kept = fields.where(F.col("from_ts").isNotNull() & F.col("to_ts").isNotNull())
+    return kept.select("poll_id", "element_pos", window_key("from_ts", "to_ts", "scope").alias("event_id"), *READING_COLUMNS[1:])
 
 
 def encode_messages(readings: DataFrame) -> DataFrame:
@@ -87,40 +87,32 @@ def payloads_to_messages(payloads: DataFrame, source: str = DEFAULT_SOURCE) -> D
 def poll_counts(payloads: DataFrame) -> DataFrame:
     """Per poll: elements in the response and readings it yields."""
     data = F.col("_data")
-    return payloads.withColumn("_data", _data()).select(
+    return _with_data(payloads).select(
         "poll_id",
         "scope",
         "fetched_at",
         "http_status",
-        F.coalesce(F.size(data), F.lit(0)).cast("int").alias("element_count"),
-        F.coalesce(F.size(F.filter(data, _has_bounds)), F.lit(0)).cast("int").alias("event_count"),
+        F.coalesce(F.array_size(data), F.lit(0)).cast("int").alias("element_count"),
+        F.coalesce(F.array_size(F.filter(data, _has_bounds)), F.lit(0)).cast("int").alias("event_count"),
     )
 
 
 def with_payload_outcome(payloads: DataFrame) -> DataFrame:
     """Add ``outcome``: the first of no_response, http_error, not_json, no_data, partial, ok.
 
-    The body is parsed once per shape test, in its own projection.
+    The body is parsed once, in its own projection.
     """
-    shapes = json_parses(F.col("body"))
-    parsed = payloads.withColumns(
-        {
-            "_as_array": shapes["_as_array"],
-            "_as_map": shapes["_as_map"],
-            "_data": F.from_json(F.col("body"), PAYLOAD_BODY_SCHEMA).getField("data"),
-        }
-    )
-    shape = shape_of(F.col("body"), F.col("_as_array"), F.col("_as_map"))
+    parsed = payloads.withColumn("_body", json_value("body")).withColumn("_data", _data(F.col("_body")))
     data = F.col("_data")
     outcome = (
         F.when(F.col("http_status").isNull(), F.lit("no_response"))
         .when(F.col("http_status") != 200, F.lit("http_error"))
-        .when(F.coalesce(shape, F.lit("not_json")) != "object", F.lit("not_json"))
-        .when(data.isNull() | (F.size(data) == 0), F.lit("no_data"))
+        .when(F.col("_body").isNull() | ~is_object(F.col("_body")), F.lit("not_json"))
+        .when(data.isNull() | (F.array_size(data) == 0), F.lit("no_data"))
         .when(F.exists(data, lambda e: ~_has_bounds(e)), F.lit("partial"))
         .otherwise(F.lit("ok"))
     )
-    return parsed.withColumn("outcome", outcome).drop("_as_array", "_as_map", "_data")
+    return parsed.withColumn("outcome", outcome).drop("_body", "_data")
 
 
 def payload_failures(payloads: DataFrame) -> DataFrame:

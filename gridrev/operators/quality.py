@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridrev.functions.codec import decode_reading, with_message_cause
+from gridrev.functions.codec import with_message_cause, with_reading
 from gridrev.functions.keys import window_key
 from gridrev.functions.measures import is_measured
 from gridrev.functions.times import on_half_hour, parse_utc, seconds_between
@@ -157,8 +157,7 @@ def approx_windows_per_day(bronze: DataFrame, rsd: float = 0.005) -> DataFrame:
 
 def message_readings(messages: DataFrame) -> DataFrame:
     """Broker records with their value read as a reading (``r``) and parsed poll time."""
-    r = decode_reading("value")
-    return messages.withColumn("r", r).withColumn("fetched_at_ts", parse_utc(F.col("r.fetched_at")))
+    return with_reading(messages, "r").withColumn("fetched_at_ts", parse_utc(F.col("r.fetched_at")))
 
 
 def delivery_delay_quantiles(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:

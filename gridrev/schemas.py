@@ -65,30 +65,3 @@ PAYLOAD_SCHEMA = T.StructType(
         T.StructField("body", T.StringType()),
     ]
 )
-
-# The JSON body of a successful poll.
-PAYLOAD_BODY_SCHEMA = T.StructType(
-    [
-        T.StructField(
-            "data",
-            T.ArrayType(
-                T.StructType(
-                    [
-                        T.StructField("from", T.StringType()),
-                        T.StructField("to", T.StringType()),
-                        T.StructField(
-                            "intensity",
-                            T.StructType(
-                                [
-                                    T.StructField("forecast", T.DoubleType()),
-                                    T.StructField("actual", T.DoubleType()),
-                                    T.StructField("index", T.StringType()),
-                                ]
-                            ),
-                        ),
-                    ]
-                )
-            ),
-        )
-    ]
-)

@@ -8,14 +8,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC for all date and hour arithmetic, and
-# adaptive execution so shuffle width and skewed joins are fixed at run time.
+# Settings every job relies on: UTC for all date and hour arithmetic, adaptive
+# execution so shuffle width and skewed joins are fixed at run time, and JSON
+# objects that repeat a key are read with its last value.
 RUNTIME_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

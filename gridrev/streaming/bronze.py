@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridrev.functions.codec import decode_reading
+from gridrev.functions.codec import with_reading
 from gridrev.schemas import MESSAGE_SCHEMA, READING_COLUMNS
 from gridrev.sources.messages import read_messages
 from gridrev.sources.tables import path_exists
@@ -22,10 +22,8 @@ BRONZE_COLUMNS = ["topic", "partition", "offset"] + READING_COLUMNS
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Broker records to reading columns, keeping the record's topic, partition and offset."""
-    r = decode_reading("value")
-    return messages.select(
-        "topic", "partition", "offset", *[r.getField(c).alias(c) for c in READING_COLUMNS]
-    )
+    read = with_reading(messages, "_reading")
+    return read.select("topic", "partition", "offset", *[f"_reading.{c}" for c in READING_COLUMNS])
 
 
 def append_bronze(

@@ -1,6 +1,7 @@
 import datetime as dt
 
 
+from gridrev.functions.codec import with_message_cause
 from gridrev.operators import changes, ingest
 from gridrev.schemas import PAYLOAD_SCHEMA, READING_COLUMNS, READING_SCHEMA
 from gridrev.streaming.bronze import parse_messages
@@ -111,3 +112,51 @@ def test_payload_messages_match_reference_sql_and_values_parse_back(spark):
         back = msgs.select(*[r.getField(c).alias(c) for c in READING_COLUMNS])
         assert normalise(back.collect()) == normalise(msgs.select(*READING_COLUMNS).collect())
         assert msgs.where(F.col("key") != F.encode("event_id", "UTF-8")).count() == 0
+
+
+def test_payload_elements_of_other_types_are_rejected_alone(spark):
+    # Bodies made up for the test: mixed element types, wrongly typed fields, trailing text.
+    bodies = [
+        '{"data":[5,{"from":"c","to":"d"}]}',
+        '{"data":[{"from":5,"to":6}]}',
+        '{"data":[{"from":"a","to":"b","intensity":{"forecast":"NaN","actual":NaN,"index":7}}]}',
+        '{"data":[{"from":"a","to":"b"}]} more',
+        '{"data":[{"from":"a","to":"b"}]}] more',
+        '{"data":[null,[1],"x"]}',
+        '{"data":{"from":"a","to":"b"}}',
+        '[{"data":[]}]',
+    ]
+    df = _payloads(spark, bodies)
+    rows = {(r.poll_id, r.element_pos): r for r in ingest.payloads_to_messages(df).collect()}
+    assert sorted(rows) == [(0, 1), (2, 0)]
+    measured = rows[2, 0]
+    assert measured.forecast_gco2_kwh is None and measured["index"] is None
+    assert measured.actual_gco2_kwh != measured.actual_gco2_kwh
+    counts = [(r.element_count, r.event_count) for r in ingest.poll_counts(df).orderBy("poll_id").collect()]
+    assert counts == [(2, 1), (1, 0), (1, 1), (0, 0), (0, 0), (3, 0), (0, 0), (0, 0)]
+    outcomes = [r.outcome for r in ingest.with_payload_outcome(df).orderBy("poll_id").collect()]
+    assert outcomes == ["partial", "partial", "ok", "not_json", "not_json", "partial", "no_data", "not_json"]
+    rejected = ingest.rejected_elements(ingest.poll_elements(df)).orderBy("poll_id", "element_pos").collect()
+    assert [r.element for r in rejected] == ["5", '{"from":5,"to":6}', "null", "[1]", '"x"']
+
+
+def test_message_fields_of_other_types_are_missing(spark):
+    # Broker values made up for the test.
+    values = [
+        '{"event_id":5,"scope":7,"forecast_gco2_kwh":1}',
+        '{"event_id":"a","forecast_gco2_kwh":"NaN","actual_gco2_kwh":2}',
+        '{"event_id":"a","forecast_gco2_kwh":3} more',
+        '{"event_id":"a","event_id":"b"}',
+        '{"event_id":"a","actual_gco2_kwh":true}',
+        '{"event_id":"a","actual_gco2_kwh":null,"index":{"b":1}}',
+    ]
+    df = spark.createDataFrame(
+        [(bytearray(v.encode()), "t", 0, i) for i, v in enumerate(values)],
+        "value binary, topic string, partition int, offset bigint",
+    )
+    rows = parse_messages(df).orderBy("offset").collect()
+    got = [(r.event_id, r.forecast_gco2_kwh, r.actual_gco2_kwh) for r in rows]
+    assert got == [(None, 1, None), ("a", None, 2), (None,) * 3, ("b", None, None), ("a", None, None), ("a", None, None)]
+    assert rows[0].scope is None and rows[5]["index"] is None
+    causes = [r.cause for r in with_message_cause(df).orderBy("offset").collect()]
+    assert causes == ["no_key_field", "bad_measure", "not_json", "ok", "bad_measure", "ok"]
