@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridrev.operators.readings import with_parsed_times
@@ -32,3 +32,13 @@ def compact_bronze(bronze: DataFrame, out: str) -> None:
         .partitionBy("fetch_date")
         .parquet(out)
     )
+
+
+def serve_bronze(spark: SparkSession, path: str, view: str) -> DataFrame:
+    """Make the catalog view ``view`` read the Bronze table at ``path`` from now on.
+
+    Readers that name the view move to the new table in one step, and the
+    files of the table before it stay for queries that are still reading them.
+    """
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}`")
+    return spark.table(view)

@@ -24,6 +24,12 @@ def reading_quarantine(bronze: DataFrame) -> DataFrame:
     return with_quarantine_reason(bronze).where(F.col("reason").isNotNull()).select(*READING_COLUMNS, "reason")
 
 
+def set_aside(bronze: DataFrame, quarantine: str) -> DataFrame:
+    """Write the readings that cannot enter Silver to ``quarantine``; return the valid ones unchanged."""
+    reading_quarantine(bronze).write.mode("append").parquet(quarantine)
+    return with_quarantine_reason(bronze).where(F.col("reason").isNull()).select(*bronze.columns)
+
+
 def window_key_audit(bronze: DataFrame) -> DataFrame:
     """Distinct (key, bounds, scope) whose key is not the hash of its own bound texts and scope."""
     v = bronze.where(

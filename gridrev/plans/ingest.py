@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from gridrev.operators import changes
 from gridrev.operators import ingest as ops
 from gridrev.plans.common import load
+from gridrev.session import job_folder
+from gridrev.sources.messages import write_messages
 
 # Reference SQL (DuckDB) of the published messages, all columns but the JSON
 # value, whose spacing and number format are free; tests parse the value back.
@@ -36,9 +38,22 @@ FROM rd
 """
 
 
-def payloads_to_messages(spark: SparkSession, folder: str, source: str = ops.DEFAULT_SOURCE) -> DataFrame:
-    """Keyed reading messages from every successful poll response."""
-    return ops.payloads_to_messages(load(spark, folder, "poll_payloads"), source)
+def payloads_to_messages(
+    spark: SparkSession, folder: str, source: str = ops.DEFAULT_SOURCE, root: str | None = None
+) -> DataFrame:
+    """Publish keyed reading messages from every successful poll response.
+
+    Under ``root`` (a new job folder unless given) the messages go to the
+    table ``messages``, elements without bounds to ``rejected`` and each
+    poll's number of readings to ``poll_counts``.  Returns the messages.
+    """
+    payloads = load(spark, folder, "poll_payloads")
+    root = root or job_folder(spark, "payloads_to_messages")
+    messages = ops.payloads_to_messages(payloads, source)
+    write_messages(messages, f"{root}/messages")
+    ops.rejected_elements(ops.poll_elements(payloads)).write.mode("append").parquet(f"{root}/rejected")
+    ops.poll_counts(payloads).write.mode("append").parquet(f"{root}/poll_counts")
+    return spark.read.schema(messages.schema).parquet(f"{root}/messages")
 
 
 def poll_counts(spark: SparkSession, folder: str) -> DataFrame:

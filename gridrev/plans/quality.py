@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from gridrev.operators import ingest
 from gridrev.operators import quality as ops
 from gridrev.plans.common import load, state_as_of
+from gridrev.session import job_folder
 
 
-def reading_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze readings that cannot enter Silver, with their first reason."""
-    return ops.reading_quarantine(load(spark, folder, "bronze_readings"))
+def reading_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Bronze readings that cannot enter Silver, with their first reason, set aside in a table of their own."""
+    bronze = load(spark, folder, "bronze_readings")
+    out = out or f"{job_folder(spark, 'reading_quarantine')}/quarantine"
+    ops.set_aside(bronze, out)
+    return spark.read.schema(ops.reading_quarantine(bronze).schema).parquet(out)
 
 
 def window_key_audit(spark: SparkSession, folder: str) -> DataFrame:

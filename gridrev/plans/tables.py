@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridrev.operators.ingest import DEFAULT_SOURCE
 from gridrev.operators.upsert import create_silver, merge_into_silver, read_silver
 from gridrev.operators.changes import bronze_latest, silver_differences
-from gridrev.operators.compaction import compact_bronze
+from gridrev.operators.compaction import compact_bronze, serve_bronze
 from gridrev.plans.common import load
 from gridrev.schemas import READING_COLUMNS, STATE_COLUMNS
 from gridrev.session import configure, job_folder
@@ -90,16 +90,19 @@ def stream_kpi_refresh(spark: SparkSession, folder: str, root: str | None = None
     return read_kpis(spark, kpi_path)
 
 
-def bronze_compaction(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Rewrite Bronze without exact repeats, partitioned by fetch date; return the new table.
+def bronze_compaction(
+    spark: SparkSession, folder: str, out: str | None = None, view: str = "bronze_history"
+) -> DataFrame:
+    """Rewrite Bronze without exact repeats, partitioned by fetch date, and serve the new table.
 
-    The compacted table goes to a new folder; the original is left in place
-    and can be retired once the new one is in use.
+    The compacted table goes to a new folder.  Only when it is complete does the
+    catalog view that names Bronze switch to it; a failed run leaves the view
+    as it was.  The original files are left in place.
     """
     configure(spark)
     out = out or f"{job_folder(spark, 'bronze_compaction')}/bronze"
     compact_bronze(load(spark, folder, "bronze_readings"), out)
-    return spark.read.parquet(out).select(*READING_COLUMNS, "fetch_date")
+    return serve_bronze(spark, out, view).select(*READING_COLUMNS, "fetch_date")
 
 
 def _monitor_root(spark: SparkSession, name: str, root: str | None) -> str:
@@ -127,6 +130,5 @@ def stream_hourly_message_counts(spark: SparkSession, folder: str, root: str | N
     """Messages, distinct keys and empty values per partition and broker hour."""
     root = _monitor_root(spark, "stream_hourly_message_counts", root)
     messages = read_messages(spark, table_file(folder, "topic_messages"))
-    for q in monitors.start_hourly_counts(messages, f"{root}/hourly", f"{root}/_checkpoints/hourly"):
-        q.awaitTermination()
+    monitors.start_hourly_counts(messages, f"{root}/hourly", f"{root}/_checkpoints/hourly").awaitTermination()
     return monitors.read_hourly_counts(spark, f"{root}/hourly")

@@ -80,12 +80,16 @@ def run_flow(
     newer_wins: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> FlowPaths:
-    """Run all three hops until the available input is processed, one after another."""
+    """Run all three hops until the available input is processed, one after another.
+
+    ``max_files_per_trigger`` bounds the micro-batches of every hop.
+    """
     paths = FlowPaths(root)
     payloads = stream_table(spark, payload_path, PAYLOAD_SCHEMA, max_files_per_trigger)
     publish_stream(payloads, paths.topic, paths.checkpoint("publish"), source).awaitTermination()
-    append_bronze(read_messages(spark, paths.topic), paths.bronze, paths.checkpoint("bronze")).awaitTermination()
-    bronze = stream_table(spark, paths.bronze, readings_schema(spark, paths.bronze))
+    topic = read_messages(spark, paths.topic, max_files_per_trigger=max_files_per_trigger)
+    append_bronze(topic, paths.bronze, paths.checkpoint("bronze")).awaitTermination()
+    bronze = stream_table(spark, paths.bronze, readings_schema(spark, paths.bronze), max_files_per_trigger)
     maintain_silver(
         bronze.select(*READING_COLUMNS), paths.silver, paths.checkpoint("silver"), paths.quarantine, newer_wins
     ).awaitTermination()

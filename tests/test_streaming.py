@@ -130,7 +130,7 @@ def test_end_to_end_flow_resumed_midway_matches_one_run(spark, tmp_path):
     root = str(tmp_path / "two")
     run_flow(spark, landing, root)
     ranked.where(F.col("poll_id") > cut).coalesce(1).write.mode("append").parquet(landing)
-    two = run_flow(spark, landing, root)
+    two = run_flow(spark, landing, root, max_files_per_trigger=1)
 
     silver_one = read_silver(spark, one.silver).select(*STATE_COLUMNS)
     silver_two = read_silver(spark, two.silver).select(*STATE_COLUMNS)
@@ -163,8 +163,7 @@ def test_hourly_counts_over_many_batches_match_one_pass(spark, tmp_path):
     )
     _land(msgs, topic, 3)
     path, ckpt = str(tmp_path / "hourly"), str(tmp_path / "ckpt")
-    for q in monitors.start_hourly_counts(read_messages(spark, topic, max_files_per_trigger=1), path, ckpt):
-        q.awaitTermination()
+    monitors.start_hourly_counts(read_messages(spark, topic, max_files_per_trigger=1), path, ckpt).awaitTermination()
     hour = F.date_trunc("hour", "timestamp")
     expected = msgs.groupBy("topic", "partition", hour.alias("hour_start")).agg(
         F.count(F.lit(1)).alias("records"),
