@@ -2,7 +2,7 @@
 
 A document is compared with how its language usually looks: the shares of
 character classes, and the shares of the language's most common short words.
-Both references are counted over all documents.  The distance is the
+Both references are counted over all documents of the language.  The distance is the
 Jensen-Shannon distance (0 the same, 1 nothing in common).  Short texts are
 too noisy to compare, so each comparison has a minimum length.  Only built-in Spark
 functions are used, and no text is shuffled.
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridrev.llm.saved import cut
+from gridrev.llm.saved import saved
 
 WHITESPACE = r"[ \x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
@@ -27,9 +27,8 @@ MAX_REPEATED_PERCENT = 30
 # A common word is at most this long, which bounds the words counted over the corpus.
 COMMON_LENGTH = 4
 COMMON_WORDS = 12
-# Languages with a smaller share of the documents are compared with all languages together,
-# so there are never more than 1 / MIN_SHARE references.
-MIN_SHARE = 0.01
+# With fewer words a language's shares are too noisy to compare with.
+MIN_REFERENCE_WORDS = 2_000
 
 MIN_CHARS_TO_COMPARE = 200
 MIN_WORDS_TO_COMPARE = 100
@@ -98,41 +97,38 @@ def distance(p: Column, q: Column) -> Column:
 
 
 def language_references(docs: DataFrame) -> DataFrame:
-    """How each frequent language looks, counted over all documents.
+    """How each language looks, counted over all its documents.
 
     Returns ``of, class_shares, common, common_shares``: the language, its
     character classes, its most common short words, and their shares among its
-    words with the share of all other words last.  The row with ``of`` NULL
-    stands for all languages together.  At most ``1 / MIN_SHARE + 1`` rows.
+    words with the share of all other words last.  Languages with fewer than
+    ``MIN_REFERENCE_WORDS`` words have no row; documents without a language
+    count as one of their own.
     """
     rows = with_words(docs)
     looks = (
         rows.select("lang", F.size("words").alias("n"), *[c.alias(f"c{i}") for i, c in enumerate(class_counts())])
-        .rollup("lang")
+        .groupBy("lang")
         .agg(
-            F.count("n").alias("documents"),
             F.sum("n").alias("n_words"),
             shares(F.array(*[F.sum(f"c{i}").cast("double") for i in range(len(CLASSES) + 2)])).alias("class_shares"),
         )
-        .withColumn("all_documents", F.max("documents").over(Window.partitionBy()))
-        .where(F.col("documents") >= MIN_SHARE * F.col("all_documents"))
+        .where(F.col("n_words") >= MIN_REFERENCE_WORDS)
     )
     short = F.filter("words", lambda w: F.char_length(w) <= COMMON_LENGTH)
     counted = rows.select("lang", F.explode(short).alias("word")).groupBy("lang", "word").agg(F.count("word").alias("n"))
-    counted = counted.where(F.col("word").rlike(r"^\p{L}+$"))
-    every = counted.groupBy("word").agg(F.sum("n").alias("n")).select(F.lit(None).cast("string").alias("lang"), "word", "n")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     common = (
-        counted.unionByName(every)
+        counted.where(F.col("word").rlike(r"^\p{L}+$"))
         .withColumn("rank", rank)
         .where(F.col("rank") <= COMMON_WORDS)
-        .groupBy(F.col("lang").alias("of"))
+        .groupBy("lang")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "n"))).alias("top"))
     )
     counts = F.transform("top.n", lambda n: n.cast("double"))
     others = F.col("n_words") - F.aggregate(counts, F.lit(0.0), lambda t, n: t + n)
-    return looks.join(common, F.col("lang").eqNullSafe(F.col("of"))).select(
-        "of",
+    return looks.join(common, "lang", "left").select(
+        F.col("lang").alias("of"),
         "class_shares",
         F.col("top.word").alias("common"),
         shares(F.concat(counts, F.array(others))).alias("common_shares"),
@@ -141,18 +137,13 @@ def language_references(docs: DataFrame) -> DataFrame:
 
 def measures(docs: DataFrame) -> DataFrame:
     """Counts and distances of every document; see ``judge``."""
-    references = cut(language_references(docs))
-    languages = references.where(F.col("of").isNotNull())
-    pooled = references.where(F.col("of").isNull()).select(
-        F.struct("class_shares", "common", "common_shares").alias("pooled")
-    )
+    # Read back from a table, whose size is known: Spark then sends the references to the texts.
+    references = saved(language_references(docs), "language_references")
     rows = with_words(docs)
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^ \x09-\x0D]"))
     rows = repeated_words(rows.withColumn("lines", lines))
-    own = languages.select("of", F.struct("class_shares", "common", "common_shares").alias("own"))
-    # Both sides have a bounded number of rows: one for each frequent language, and one.
-    rows = rows.join(F.broadcast(own), F.col("lang") == F.col("of"), "left").join(F.broadcast(pooled), F.lit(True), "left")
-    rows = rows.withColumn("like", F.coalesce("own", "pooled")).withColumn("n_words", F.size("words").cast("bigint"))
+    like = references.select("of", F.struct("class_shares", "common", "common_shares").alias("like"))
+    rows = rows.join(like, F.col("lang") == F.col("of"), "left").withColumn("n_words", F.size("words").cast("bigint"))
     hits = F.transform("like.common", lambda c: (F.size("words") - F.size(F.array_remove("words", c))).cast("double"))
     rows = rows.withColumn("hits", hits)
     others = F.col("n_words") - F.aggregate("hits", F.lit(0.0), lambda t, n: t + n)
@@ -167,11 +158,11 @@ def measures(docs: DataFrame) -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
         "n_repeat_words",
         F.when(
-            F.char_length("text") >= MIN_CHARS_TO_COMPARE,
+            (F.char_length("text") >= MIN_CHARS_TO_COMPARE) & F.col("like.class_shares").isNotNull(),
             distance(shares(F.col("by_class")), F.col("like.class_shares")),
         ).alias("class_distance"),
         F.when(
-            F.col("n_words") >= MIN_WORDS_TO_COMPARE,
+            (F.col("n_words") >= MIN_WORDS_TO_COMPARE) & F.col("like.common_shares").isNotNull(),
             distance(shares(F.col("by_word")), F.col("like.common_shares")),
         ).alias("word_distance"),
     )
@@ -187,8 +178,8 @@ def judge(docs: DataFrame) -> DataFrame:
     kept, class_distance, word_distance``, one row per input row.  A document fails outright with fewer than ``MIN_WORDS``
     words (so NULL and empty texts do) or when over ``MAX_REPEATED_PERCENT`` of
     its words repeat in windows of eight; else it goes if it lies too far from
-    its language.  A distance is NULL for texts too short to compare.  A
-    missing or rare language is compared with all languages together.
+    its language.  A distance is NULL, and rejects nothing, for texts too short
+    to compare and for languages with too few words to know how they look.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     near = (F.coalesce("class_distance", F.lit(0.0)) <= MAX_CLASS_DISTANCE) & (
