@@ -1,9 +1,9 @@
 """Conversations rebuilt from what replies quote.
 
 Mail and forum replies repeat earlier messages behind ``>`` marks, one more for
-each level.  The passages behind the marks are looked up among what
-messages say themselves, by a hash of their words, which tells the message that
-a reply answers.  Following the answers up gives the conversation and the depth
+each level.  The passages behind the marks, their lines and their sentences are
+looked up among what messages say themselves, by a hash of their words, which
+tells the message that a reply answers, also when it quotes only a part.  Following the answers up gives the conversation and the depth
 of every message; the text that remains has no quotes.
 """
 
@@ -20,13 +20,16 @@ from gridrev.llm.texts import map_texts
 
 MARKS = re.compile(r"^(?:[ \t]*>)+[ \t]?")
 INTRODUCTION = re.compile(r":[ \t]*$")
+SENTENCE_END = r"(?<=[.!?\u2026\u3002\uff01\uff1f]) "
+# Shorter parts of a quoted passage, such as "1." or "Hi Ann,", do not tell where it comes from.
+MIN_PART_WORDS = 3
 
 
 def split_quotes(text: str) -> tuple[str, list[str], list[dict]]:
     """What a message says itself, its passages, and the quoted passages with their levels.
 
     A passage ends at an empty line or where the level changes.  A line that
-    ends in a colon right before a quote introduces it and goes too.
+    ends in a colon right before a deeper quote introduces it and goes too.
     """
     own: list[str] = []
     passages: list[tuple[int, list[str]]] = [(0, [])]
@@ -34,9 +37,11 @@ def split_quotes(text: str) -> tuple[str, list[str], list[dict]]:
         marks = MARKS.match(line)
         level = marks[0].count(">") if marks else 0
         said = line[marks.end() :] if marks else line
-        if level and passages[-1][0] == 0 and passages[-1][1] and INTRODUCTION.search(passages[-1][1][-1]):
-            passages[-1][1].pop()
-            own.pop()
+        above, lines = passages[-1]
+        if level > above and lines and INTRODUCTION.search(lines[-1]):
+            lines.pop()
+            if not above:
+                own.pop()
         if level != passages[-1][0] or not said.strip():
             passages.append((level, []))
         if said.strip():
@@ -48,27 +53,45 @@ def split_quotes(text: str) -> tuple[str, list[str], list[dict]]:
     return "\n".join(own).strip("\n"), [passage for level, passage in full if not level], quoted
 
 
-def words_hash(passage: Column) -> Column:
-    """Hash of a passage's words, whatever their case and the white space between them."""
-    return F.xxhash64(F.trim(F.regexp_replace(F.lower(passage), r"\s+", " ")))
+def plain_words(passage: Column) -> Column:
+    """A passage's words in lower case with single spaces between them."""
+    return F.trim(F.regexp_replace(F.lower(passage), r"\s+", " "))
+
+
+def parts(passage: Column) -> Column:
+    """The lines and the sentences of a passage, as ``plain_words``."""
+    return F.concat(F.transform(F.split(passage, "\n"), plain_words), F.split(plain_words(passage), SENTENCE_END))
 
 
 def answered(messages: DataFrame) -> DataFrame:
     """``message, answers``: the earlier message in the same place that each reply quotes.
 
     Of all matches the least nested passage counts, then the one that the fewest
-    messages say; a passage that several say stands for the first of them.
+    messages say.  What several say stands for the first that says it as a
+    whole passage, else for the first that says it at all.
     """
     place = ["place", "hash"]
-    said = messages.select("place", "message", F.explode("passages").alias("p")).select(
-        "place", words_hash(F.col("p")).alias("hash"), "message"
+    whole = F.array_distinct(F.transform("passages", lambda p: F.xxhash64(plain_words(p))))
+    part = F.transform(F.flatten(F.transform("passages", parts)), lambda p: F.xxhash64(p))
+    said = messages.select("place", "message", whole.alias("whole"), part.alias("part"))
+    each = F.concat(
+        F.transform("whole", lambda h: F.struct(h.alias("hash"), F.lit(True).alias("is_whole"))),
+        F.transform(F.array_except("part", "whole"), lambda h: F.struct(h.alias("hash"), F.lit(False).alias("is_whole"))),
     )
-    first = said.groupBy(*place).agg(F.count("message").alias("sayers"), F.min("message").alias("original"))
-    quoted = messages.select("place", "message", F.explode("quoted").alias("q")).select(
-        "place", words_hash(F.col("q.passage")).alias("hash"), "message", "q.level"
+    said = said.select("place", "message", F.inline(each))
+    first = said.groupBy(*place).agg(
+        F.count("message").alias("sayers"),
+        F.min("message").alias("first"),
+        F.min(F.when(F.col("is_whole"), F.col("message"))).alias("first_whole"),
     )
-    found = quoted.join(first, place).where(F.col("original") < F.col("message"))
-    best = F.min(F.struct("level", "sayers", "original"))
+    quoted = messages.select("place", "message", F.explode("quoted").alias("q"))
+    long_parts = F.filter(parts(F.col("q.passage")), lambda p: F.size(F.split(p, " ")) >= MIN_PART_WORDS)
+    looked_up = F.array_distinct(F.concat(F.array(plain_words(F.col("q.passage"))), long_parts))
+    quoted = quoted.select("place", "message", "q.level", F.explode(looked_up).alias("words"))
+    quoted = quoted.select("place", F.xxhash64("words").alias("hash"), "message", "level")
+    found = quoted.join(first, place).where(F.col("first") < F.col("message"))
+    original = F.when(F.col("first_whole") < F.col("message"), F.col("first_whole")).otherwise(F.col("first"))
+    best = F.min(F.struct("level", "sayers", original.alias("original")))
     return found.groupBy("place", "message").agg(best.alias("best")).select("place", "message", F.col("best.original").alias("answers"))
 
 
