@@ -14,6 +14,7 @@ from gridrev.llm.near_duplicates import near_duplicates
 from gridrev.llm.packing import pack, token_pieces
 from gridrev.llm.quality import judge
 from gridrev.llm.queries import BYTE_VOCABULARY, tokenizer_file
+from gridrev.llm.saved import saved
 from gridrev.llm.secret_scan import redact_secrets
 from gridrev.session import configure, job_folder
 from gridrev.sources.tables import read_table
@@ -30,9 +31,14 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest ``doc_id``."""
-    dropped = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each near-duplicate group: one with the smallest ``doc_id``, NULL only where there is no other."""
+    # Saved, so that row numbers stay the same; they tell rows apart that share a doc_id.
+    rows = saved(docs.select(F.struct("*").alias("kept_columns"), F.monotonically_increasing_id().alias("row")), "numbered")
+    doc_id = F.col("kept_columns.doc_id")
+    key = F.struct(doc_id.isNull().alias("missing"), doc_id.alias("doc_id"), "row")
+    groups = near_duplicates(rows.select(key.alias("doc_id"), "kept_columns.text"))
+    dropped = groups.where("doc_id.row <> component_id.row").select("doc_id.row")
+    return rows.join(dropped, "row", "left_anti").select("kept_columns.*")
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

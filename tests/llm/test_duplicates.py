@@ -2,6 +2,7 @@
 
 import random
 
+from corpus_pipeline import keep_one_near_copy
 from gridrev.llm.components import components
 from gridrev.llm.copies import find_copies
 from gridrev.llm.near_duplicates import fingerprint, near_duplicates, near_links
@@ -60,6 +61,13 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {(r.doc_id, r.bits & (1 << 64) - 1): r.component_id for r in found} == expected
 
 
+def test_one_row_of_each_near_copy_group_stays(spark):
+    copied, other = "a quiet river under the old stone bridge", "twelve boats left the harbour before dawn today"
+    rows = [(1, copied), (2, copied), (2, other), (None, copied), (None, copied)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert sorted(map(tuple, keep_one_near_copy(spark, docs, "").collect())) == [(1, copied), (2, other)]
+
+
 def test_links_connect_values_up_to_four_bits_apart(spark):
     pick = random.Random(5)
     start = [pick.getrandbits(63) for _ in range(30)]
