@@ -12,13 +12,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridrev.llm.alignment import align_tokens, count_links
 from gridrev.llm.byte_bpe import count_tokens
 from gridrev.llm.copies import find_copies
+from gridrev.llm.full_sequences import fill_sequences
 from gridrev.llm.hosts import judge_urls
 from gridrev.llm.near_duplicates import near_duplicates
 from gridrev.llm.packing import pack, token_pieces
 from gridrev.llm.quality import judge
 from gridrev.llm.quotations import rebuild_conversations
+from gridrev.llm.resampling import resample
 from gridrev.llm.secret_scan import find_secrets
 from gridrev.llm.sentence_pieces import encode_and_decode
 from gridrev.llm.toxicity import score_toxicity
@@ -27,6 +30,7 @@ from gridrev.sources.tables import read_table
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
+WORD_VOCABULARY = "word_bpe_49k.json"
 
 
 def tokenizer_file(name: str) -> str:
@@ -109,6 +113,27 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return score_toxicity(_documents(spark, folder), read_table(spark, folder, "labels"), threshold=0.3)
 
 
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of two tokenizers that cover the same text in every document, and how common their pairs are."""
+    aligned = align_tokens(_documents(spark, folder), tokenizer_file(BYTE_VOCABULARY), tokenizer_file(PIECE_MODEL))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    found = count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def filled_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document stands in unpadded training sequences of 2,048 tokens."""
+    placed = fill_sequences(_documents(spark, folder), tokenizer_file(WORD_VOCABULARY), capacity=2048, end_id=1)
+    return placed.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight of every document by its likeness to the benchmark texts, and the twentieth drawn by it."""
+    return resample(_documents(spark, folder), read_table(spark, folder, "benchmark"), percent=5, shortest=20)
+
+
 def conversations_from_quotes(messages: DataFrame) -> DataFrame:
     """Conversations in reply order from messages that quote what they answer."""
     configure(messages.sparkSession)

@@ -65,6 +65,7 @@ ARROW_TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),
     "array<string>": pa.list_(pa.string()),
+    "array<bigint>": pa.list_(pa.int64()),
     "array<struct<level:int,passage:string>>": pa.list_(pa.struct([("level", pa.int32()), ("passage", pa.string())])),
     "array<struct<kind:string,start:int,end:int>>": pa.list_(
         pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
