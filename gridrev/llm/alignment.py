@@ -1,12 +1,11 @@
 """Which tokens of two tokenizers cover the same text, and how often each pair does so in a corpus.
 
 One tokenizer is a byte-level BPE vocabulary, the other a SentencePiece model.
-Both read a text with a space in front.  A word after a single space starts a
-token in either, so texts are first cut there and every distinct word is aligned
-once.  Inside a word, or a text without such spaces, the cuts that both tokenizers
-share are found by divide and conquer: the shared end nearest to the middle
-splits the tokens in two halves, which are split likewise; tokens between two
-neighbouring shared ends form a group.
+Both read a text with a space in front.  The ends that their tokens share are found by
+divide and conquer: the shared end nearest to the middle of a text, looked up by
+bisection, splits it in two halves, which are split likewise; tokens between two
+neighbouring shared ends form a group.  All intervals of a batch of texts are split at
+the same time, so each step is one operation on whole arrays.
 
 How many documents hold a pair of ids is then counted over the whole corpus.  The
 few pairs that hold much of all links are joined by broadcast, since no more than a
@@ -16,19 +15,17 @@ them is large.
 
 from __future__ import annotations
 
-import re
-import struct
-from bisect import bisect_left
-from collections import Counter
+import functools
 from collections.abc import Iterator
-from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
-from gridrev.llm.byte_bpe import Remembered, load_byte_bpe
+from gridrev.llm.byte_bpe import load_byte_bpe
 from gridrev.llm.saved import saved
-from gridrev.llm.sentence_pieces import load_sentence_pieces
 from gridrev.llm.texts import map_texts, read_bytes
 
 # A pair of ids as one number: the first id in the upper bits, the second in the lower ones.
@@ -37,99 +34,108 @@ SECOND_ID_BITS = 24
 FREQUENT_PAIRS = 100_000
 
 
-def nearest_shared_end(a_ends: list[int], b_ends: list[int], low: int, high: int) -> tuple[int, int] | None:
-    """Positions in both lists of the shared end nearest to the middle of ``a_ends[low:high]``."""
-    middle = (low + high) // 2
-    for away in range(high - low):
-        for i in {middle - away, middle + away}:
-            if low <= i < high:
-                j = bisect_left(b_ends, a_ends[i])
-                if j < len(b_ends) and b_ends[j] == a_ends[i]:
-                    return i, j
-    return None
+def nearest_shared_ends(a_ends: np.ndarray, b_ends: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """For each interval, the place in ``a_ends[low:high]`` of the shared end nearest to its middle, or -1."""
+    found = np.full(len(low), -1)
+    middle, waiting, away = (low + high) // 2, np.flatnonzero(low < high), 0
+    while len(waiting):
+        for side in (-away, away):
+            at = middle[waiting] + side
+            inside = (low[waiting] <= at) & (at < high[waiting])
+            at, here = at[inside], waiting[inside]
+            shared = b_ends[np.searchsorted(b_ends, a_ends[at])] == a_ends[at]
+            found[here[shared]] = at[shared]
+        away += 1
+        waiting = waiting[(found[waiting] < 0) & (high[waiting] - low[waiting] > 2 * away - 1)]
+    return found
 
 
-def shared_groups(a_ends: list[int], b_ends: list[int]) -> list[tuple[int, int, int, int]]:
-    """Smallest groups ``(a_from, a_to, b_from, b_to)`` of tokens that cover the same text.
+def shared_ends(a_ends: np.ndarray, b_ends: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Whether each end in ``a_ends`` is also in ``b_ends``, for texts with the tokens ``low`` to ``high``.
 
-    Both lists hold the rising ends of tokens and finish at the same end.
+    Both lists of ends rise over all texts, and every text finishes at a shared end.
     """
-    groups, waiting = [], [(0, len(a_ends), 0, len(b_ends))]
-    while waiting:
-        a_from, a_to, b_from, b_to = waiting.pop()
-        # The last end of an interval is shared anyway, so only those before it can split it.
-        cut = nearest_shared_end(a_ends, b_ends, a_from, a_to - 1)
-        if cut is None:
-            groups.append((a_from, a_to, b_from, b_to))
-        else:
-            i, j = cut[0] + 1, cut[1] + 1
-            waiting += [(i, a_to, j, b_to), (a_from, i, b_from, j)]
-    return groups
-
-
-def overlaps(a_ends: list[int], b_ends: list[int], group: tuple[int, int, int, int]) -> Iterator[tuple[int, int]]:
-    """Positions of all tokens of a group whose texts overlap."""
-    i, a_to, j, b_to = group
-    while i < a_to and j < b_to:
-        yield i, j
-        a_end, b_end = a_ends[i], b_ends[j]
-        i += a_end <= b_end
-        j += b_end <= a_end
+    shared = np.zeros(len(a_ends), dtype=bool)
+    shared[high[high > low] - 1] = True
+    high = high - 1  # only ends before the last can split a text
+    while len(low):
+        cut = nearest_shared_ends(a_ends, b_ends, low, high)
+        split = cut >= 0  # the others are groups
+        cut, low, high = cut[split], low[split], high[split]
+        shared[cut] = True
+        low, high = np.stack([low, cut + 1], axis=1).ravel(), np.stack([cut, high], axis=1).ravel()
+    return shared
 
 
 class Aligner:
-    """Aligned tokens of texts, remembered by word."""
+    """Aligns the tokens of two tokenizers."""
 
     def __init__(self, vocabulary: bytes, model: bytes) -> None:
-        self.bpe, self.pieces = load_byte_bpe(vocabulary), load_sentence_pieces(model)
-        self.words = Remembered(self.align_word)
-        self.unclear_space = re.compile(r"^ | (?!\S)|  ").search
-        self.word_starts = re.compile(r"(?<=[^ ]) (?=\S)").split
-
-    def align_word(self, word: str) -> tuple[str, int, int, int, tuple[int, ...]] | None:
-        """Groups as text, numbers of tokens and groups, and linked pairs; None if the tokens don't spell the word."""
-        text = (" " + word).encode()
-        a = self.bpe.encoding.encode_ordinary(" " + word)
-        body = self.pieces.encode(word)[4:-4]
-        b = struct.unpack(f"<{len(body) // 4}I", body)
-        a_bytes, b_bytes = self.bpe.encoding.decode_tokens_bytes(a), [self.pieces.raw[i] for i in b]
-        if b"".join(a_bytes) != text or b"".join(b_bytes) != text:
-            return None
-        a_ends, b_ends = list(accumulate(map(len, a_bytes))), list(accumulate(map(len, b_bytes)))
-        groups = shared_groups(a_ends, b_ends)
-        shown = ";".join(
-            ",".join(map(str, a[a_from:a_to])) + "|" + ",".join(map(str, b[b_from:b_to])) for a_from, a_to, b_from, b_to in groups
-        )
-        pairs = tuple(a[i] << SECOND_ID_BITS | b[j] for group in groups for i, j in overlaps(a_ends, b_ends, group))
-        return shown, len(a), len(b), len(groups), pairs
-
-    def align(self, text: str) -> dict[str, object]:
-        """Output columns of a text."""
-        words = (self.word_starts(text) if self.unclear_space(text) else text.split(" ")) if text else []
-        n_a = n_b = n_groups = 0
-        links: dict[int, int] = {}
-        shown = []
-        for word, times in Counter(words).items():
-            found = self.words[word]
-            if found is None:
-                words, links, n_a, n_b, n_groups = [], {}, 0, 0, 0
-                break
-            n_a += times * found[1]
-            n_b += times * found[2]
-            n_groups += times * found[3]
-            for pair in found[4]:
-                links[pair] = links.get(pair, 0) + times
-        shown = ";".join([self.words[word][0] for word in words])
+        self.a, self.b = load_byte_bpe(vocabulary).encoding, SentencePieceProcessor(model_proto=model)
+        pieces = [(i, self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
+        self.b_bytes = [bytes([int(p[3:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces]
+        self.b_sizes = np.array([len(b) for b in self.b_bytes])
+        self.a_sizes = np.array([len(self.a.decode_single_token_bytes(i)) for i in range(self.a.n_vocab)])
+        # How each id is written: followed by another of its group, or by the end of its group's ids.
+        self.a_shown = np.array([f"{i}{mark}" for mark in ",|" for i in range(self.a.n_vocab)], dtype=object)
+        self.b_shown = np.array([f"{i}{mark}" for mark in ",;" for i in range(len(pieces))], dtype=object)
+
+    def encode(self, text: str) -> tuple[list[int], list[int]]:
+        """Ids of both tokenizers; none if the text is empty or their tokens don't spell it."""
+        if not text:
+            return [], []
+        a, b, spelled = self.a.encode_ordinary(" " + text), self.b.encode(text), (" " + text).encode()
+        if self.a.decode_bytes(a) != spelled or b"".join(map(self.b_bytes.__getitem__, b)) != spelled:
+            return [], []
+        return a, b
+
+    def align(self, texts: list[str]) -> dict[str, object]:
+        """Output columns of a batch of texts."""
+        encoded = [self.encode(text) for text in texts]
+        n_a, n_b = (np.array([len(ids[side]) for ids in encoded], dtype=np.int64) for side in (0, 1))
+        a, b = (np.array([i for ids in encoded for i in ids[side]], dtype=np.int64) for side in (0, 1))
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        a_to = np.cumsum(n_a)
+        last_a = shared_ends(a_ends, b_ends, a_to - n_a, a_to)
+        last_b = np.zeros(len(b), dtype=bool)
+        group_a, group_b = np.flatnonzero(last_a), np.searchsorted(b_ends, a_ends[last_a])
+        last_b[group_b] = True
+        owner_a = np.repeat(np.arange(len(texts)), n_a)
+        n_groups = np.bincount(owner_a[group_a], minlength=len(texts))
+
+        # Ids as text: those of the first tokenizer before those of the second in each group.
+        shown = np.empty(len(a) + len(b), dtype=object)
+        before_a = np.concatenate([[0], group_b + 1])[np.cumsum(last_a) - last_a]
+        before_b = (group_a + 1)[np.cumsum(last_b) - last_b]
+        shown[np.arange(len(a)) + before_a] = self.a_shown[a + last_a * self.a.n_vocab]
+        shown[np.arange(len(b)) + before_b] = self.b_shown[b + last_b * len(self.b_bytes)]
+        ends = np.cumsum(n_a + n_b)
+        groups = ["".join(shown[at:to].tolist())[:-1] for at, to in zip(ends - n_a - n_b, ends)]
+
+        # Between two neighbouring ends lies the overlap of exactly one token of each.
+        overlaps = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
+        overlaps = overlaps[np.diff(overlaps, prepend=0) > 0]
+        at_a = np.searchsorted(a_ends, overlaps)
+        pairs = a[at_a] << SECOND_ID_BITS | b[np.searchsorted(b_ends, overlaps)]
+        distinct, number = np.unique(pairs, return_inverse=True)
+        keys, times = np.unique(owner_a[at_a] * max(len(distinct), 1) + number, return_counts=True)
+        bounds = np.searchsorted(keys, np.arange(len(texts) + 1) * max(len(distinct), 1)).astype(np.int32)
         return {
-            "groups": shown,
+            "groups": groups,
             "n_a": n_a,
             "n_b": n_b,
             "n_groups": n_groups,
-            "pairs": list(links),
-            "times": list(links.values()),
+            "pairs": pa.ListArray.from_arrays(bounds, distinct[keys % max(len(distinct), 1)]),
+            "times": pa.ListArray.from_arrays(bounds, times),
         }
 
 
+@functools.lru_cache(maxsize=2)
+def load_aligner(vocabulary: bytes, model: bytes) -> Aligner:
+    """The two tokenizers, prepared once per Python process."""
+    return Aligner(vocabulary, model)
+
+
 ALIGNED = {
     "groups": "string",
     "n_a": "bigint",
@@ -153,10 +159,7 @@ def align_tokens(docs: DataFrame, vocabulary: str, model: str) -> DataFrame:
     contents = read_bytes(docs.sparkSession, vocabulary), read_bytes(docs.sparkSession, model)
 
     def align(batches: Iterator[list[str]]) -> Iterator[dict[str, list]]:
-        aligner = Aligner(*contents)
-        for texts in batches:
-            found = [aligner.align(t) for t in texts]
-            yield {name: [f[name] for f in found] for name in ALIGNED}
+        yield from map(load_aligner(*contents).align, batches)
 
     return map_texts(docs, align, ALIGNED)
 

@@ -24,7 +24,7 @@ def keyed_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
 
 def map_texts(
     docs: DataFrame,
-    function: Callable[[Iterator[list[str]]], Iterator[dict[str, list]]],
+    function: Callable[[Iterator[list[str]]], Iterator[dict[str, list | pa.Array]]],
     columns: dict[str, str],
     key: str = "doc_id",
     text: str = "text",
@@ -50,13 +50,18 @@ def map_texts(
 
         for out in function(texts()):
             yield pa.RecordBatch.from_arrays(
-                [keys.pop(0), *(pa.array(out[name], ARROW_TYPES[columns[name]]) for name in columns)],
+                [keys.pop(0), *(arrow_array(out[name], columns[name]) for name in columns)],
                 [key, *columns],
             )
 
     return source.mapInArrow(run, schema)
 
 
+def arrow_array(values: pa.Array | list, spark_type: str) -> pa.Array:
+    """Values of a column as Arrow holds them."""
+    return values if isinstance(values, pa.Array) else pa.array(values, ARROW_TYPES[spark_type])
+
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

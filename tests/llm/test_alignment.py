@@ -5,11 +5,12 @@ import re
 from collections import Counter, defaultdict
 from itertools import accumulate
 
+import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from gridrev.llm.alignment import SECOND_ID_BITS, align_tokens, count_links, shared_groups
+from gridrev.llm.alignment import SECOND_ID_BITS, align_tokens, count_links, shared_ends
 from gridrev.llm.byte_bpe import byte_alphabet
 from gridrev.llm.queries import BYTE_VOCABULARY, PIECE_MODEL, tokenizer_file
 from tests.llm.odd_texts import ODD, random_texts
@@ -98,11 +99,17 @@ def test_links_are_counted_over_the_corpus(aligned, expected, monkeypatch, frequ
 
 def test_divide_and_conquer_finds_every_shared_end():
     pick = random.Random(4)
+    a_ends, b_ends, low, high, at = [], [], [], [], 0
     for _ in range(500):
-        end = pick.randint(1, 60)
-        a, b = (sorted({*pick.sample(range(1, end + 1), pick.randint(0, end)), end}) for _ in "ab")
-        groups = shared_groups(a, b)
-        assert [a[to - 1] for _, to, _, _ in groups] == [b[to - 1] for *_, to in groups] == sorted(set(a) & set(b))
+        end = pick.randint(0, 60)
+        low.append(len(a_ends))
+        if end:
+            for ends in (a_ends, b_ends):
+                ends += sorted({*(at + i for i in pick.sample(range(1, end + 1), pick.randint(0, end))), at + end})
+        high.append(len(a_ends))
+        at += end
+    shared = shared_ends(*map(np.array, (a_ends, b_ends, low, high)))
+    assert [e for e, s in zip(a_ends, shared) if s] == sorted(set(a_ends) & set(b_ends))
 
 
 def test_empty_table(spark):
