@@ -171,9 +171,10 @@ def ranked(scored: DataFrame, eligible: Column, percent: int) -> DataFrame:
     Rows are sorted into ranges and saved with their place in their range; the sizes
     of the ranges before it, one number for each, make that a rank over all rows.
     """
-    order = [F.col("eligible").desc(), F.col("score").desc(), F.col("doc_id").asc()]
-    placed = scored.withColumn("eligible", F.coalesce(eligible, F.lit(False))).orderBy(*order)
-    placed = saved(placed.withColumn("place", F.monotonically_increasing_id()), "scored")
+    # Saved, since sorting reads its input twice, the first time for the limits of the ranges.
+    scored = saved(scored.withColumn("eligible", F.coalesce(eligible, F.lit(False))), "scored")
+    placed = scored.orderBy(F.desc("eligible"), F.desc("score"), F.asc("doc_id"))
+    placed = saved(placed.withColumn("place", F.monotonically_increasing_id()), "sorted")
     part = F.shiftright("place", 33)
     sizes = placed.groupBy(part.alias("part")).agg(F.count("*").alias("n"), F.count_if("eligible").alias("n_eligible"))
     before, start = 0, {}
