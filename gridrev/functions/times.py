@@ -11,8 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted shape: date, 'T', hours and minutes, optional seconds with up to six
-# fraction digits, then 'Z' or a signed hh:mm offset.
-TIME_TEXT_REGEX = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})$"
+# fraction digits, then 'Z' or a signed hh:mm offset, and nothing after it, not even a line end.
+TIME_TEXT_REGEX = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})\z"
 
 # Output formats: fetch stamps always carry six fraction digits.
 FETCH_STAMP_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"

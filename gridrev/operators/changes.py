@@ -94,6 +94,22 @@ def replay_by_day(spark: SparkSession, bronze: DataFrame, path: str) -> DataFram
     return spark.createDataFrame(growth, columns)
 
 
+def load_by_day(spark: SparkSession, bronze: DataFrame, path: str) -> None:
+    """Apply Bronze to the Silver table at ``path`` one UTC fetch day at a time, and feed its changes.
+
+    Each day is a batch of its own, so a load that stopped continues where it was, and
+    the change feed (``upsert.read_changes``) has each day's changes once.
+    """
+    valid = valid_readings(bronze).withColumn("batch_date", F.to_date("fetched_at_ts")).persist()
+    try:
+        # One entry per day of the history.
+        for day in sorted(str(r[0]) for r in valid.select("batch_date").distinct().collect()):
+            latest = latest_per_key(valid.where(F.col("batch_date") == day), "event_id", ["window_start", "window_end"])
+            merge_into_silver(spark, latest, path, batch=day, stream="days", feed=day)
+    finally:
+        valid.unpersist()
+
+
 def round_trip(state: DataFrame) -> DataFrame:
     """Encode rows as keyed JSON messages and parse them back with the reading schema."""
     msgs = state.select(F.encode(F.col("event_id"), "UTF-8").alias("key"), encode_value(*READING_COLUMNS))

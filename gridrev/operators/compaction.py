@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridrev.operators.readings import with_parsed_times
-from gridrev.schemas import READING_COLUMNS
+from gridrev.schemas import READING_COLUMNS, READING_SCHEMA
+from gridrev.sources.tables import child_names
+
+# Columns that a compacted history has beside those of a reading.
+PARSED_TIMES = {"fetched_at_ts": "timestamp", "window_start": "timestamp", "window_end": "timestamp", "fetch_date": "date"}
 
 
 def compacted(bronze: DataFrame) -> DataFrame:
@@ -40,5 +44,9 @@ def serve_bronze(spark: SparkSession, path: str, view: str) -> DataFrame:
     Readers that name the view move to the new table in one step, and the
     files of the table before it stay for queries that are still reading them.
     """
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}`")
+    source = f"SELECT * FROM parquet.`{path}`"
+    if not any(name.startswith(("fetch_date=", "part-")) for name in child_names(spark, path)):  # a table without rows has no files
+        columns = [*((f.name, f.dataType.simpleString()) for f in READING_SCHEMA), *PARSED_TIMES.items()]
+        source = "SELECT " + ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns) + " WHERE false"
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {source}")
     return spark.table(view)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gridrev.functions.measures import is_measured, nan_to_null
 from gridrev.functions.times import parse_utc
 from gridrev.operators.ordered import ordered_scan, with_day_context
+from gridrev.operators.readings import latest_per_key, reading_order, valid_readings
 
 HALF_HOUR_US = 1_800_000_000
 # Index texts that count as high intensity (exact texts).
@@ -252,3 +253,52 @@ def forecast_error_quantiles(state: DataFrame, accuracy: int = 10_000) -> DataFr
     return v.groupBy("scope").agg(F.count(F.lit(1)).alias("paired"), q.alias("_q")).select(
         "scope", "paired", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75")
     )
+
+
+def forecast_skill(state: DataFrame) -> DataFrame:
+    """Per series, whether forecasts beat the actual measured 24 hours earlier as a guess.
+
+    ``skill`` is one minus the ratio of the two mean absolute errors, so it is above 0 exactly
+    when the forecast is better; NULL when the guess is never wrong.  Of several windows that
+    start at one time a day earlier, the greatest key with an actual gives the guess.
+    """
+    actual = nan_to_null("actual_gco2_kwh")
+    v = state.where(F.col("scope").isNotNull()).select(
+        "scope", "event_id", parse_utc("from_ts").alias("start"), nan_to_null("forecast_gco2_kwh").alias("forecast"), actual.alias("actual")
+    ).where(F.col("actual").isNotNull())
+    day_later = (F.col("start") + F.expr("INTERVAL 24 HOURS")).alias("start")
+    guesses = v.groupBy("scope", day_later).agg(F.max_by("actual", "event_id").alias("guess"))
+    pairs = v.where(F.col("forecast").isNotNull()).join(guesses, ["scope", "start"])
+    errors = pairs.groupBy("scope").agg(
+        F.count("*").alias("windows"),
+        F.avg(F.abs(F.col("actual") - F.col("forecast"))).alias("forecast_error"),
+        F.avg(F.abs(F.col("actual") - F.col("guess"))).alias("guess_error"),
+    )
+    ratio = F.col("forecast_error") / F.when(F.col("guess_error") != 0, F.col("guess_error"))
+    return errors.withColumn("skill", 1 - ratio)
+
+
+def forecast_vintages(bronze: DataFrame, hours: tuple[int, ...] = (12, 6, 3, 1)) -> DataFrame:
+    """For each window, the forecast that was known so many hours ahead, beside the measured value.
+
+    A forecast is known if it was fetched at or before that time; of several, the latest
+    reading's counts.  All horizons come from one aggregation, in which each keeps the
+    latest reading that is early enough.
+    """
+    valid = valid_readings(bronze)
+    window = latest_per_key(valid, "event_id", ["window_start"]).select(
+        "event_id", "scope", F.col("window_start").alias("start"), nan_to_null("actual_gco2_kwh").alias("actual")
+    )
+    forecasts = valid.where(nan_to_null("forecast_gco2_kwh").isNotNull())
+    readings = forecasts.select("event_id", "fetched_at_ts", reading_order().alias("reading"))
+    early = readings.join(window.select("event_id", "start"), "event_id")
+    known = early.groupBy("event_id").agg(
+        *[
+            F.max(F.when(F.col("fetched_at_ts") <= F.col("start") - F.expr(f"INTERVAL {h} HOURS"), F.col("reading")))[
+                "forecast_gco2_kwh"
+            ].alias(f"forecast_{h}h")
+            for h in hours
+        ]
+    )
+    columns = ["event_id", "scope", F.col("start").alias("window_start"), "actual", *[f"forecast_{h}h" for h in hours]]
+    return window.join(known, "event_id", "left").select(*columns)

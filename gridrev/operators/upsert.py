@@ -10,10 +10,15 @@ winner overwrite values.
 On disk Silver is Parquet partitioned by ``window_date``, the UTC date of the
 window start.  An upsert reads the dates its updates touch, and those where a
 key stood before its bounds changed, merges them, and overwrites exactly those
-partitions; other dates are not rewritten.  Overwriting replaces one date after
-another, so the merged rows are first written to a staging folder named after
-the batch: when a batch is replayed after a crash, a complete staging folder is
-applied as it is, since Silver may by then lack rows.  Run one writer per table.
+partitions; other dates are neither read nor rewritten.  Where keys stand is in a
+key index beside the table, in buckets of keys, of which a batch reads its own.
+
+Overwriting replaces one date after another, so the merged rows are first written
+to a staging folder of the stream and batch they come from.  A complete one is the
+truth until it is applied: the stream's replay, or any other stream that comes
+first, finishes it before doing anything else.  So several streams, each with its
+own checkpoint, can feed one table.  Within an application their merges take turns;
+two applications must not write to one table at the same time.
 
 A date that a key moved away from gets one row without a key, so that it is
 written even if no key is left; readers (``read_silver``) leave such rows out.
@@ -22,14 +27,22 @@ written even if no key is left; readers (``read_silver``) leave such rows out.
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
+from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridrev.functions.times import parse_utc
 from gridrev.operators.readings import latest_per_key
-from gridrev.schemas import SILVER_COLUMNS, SILVER_SCHEMA
-from gridrev.sources.tables import path_exists, remove_folder
+from gridrev.schemas import READING_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA
+from gridrev.sources.tables import child_names, path_exists, read_note, remove_folder, write_note
+
+# Buckets of a key index; a table keeps the number it was created with.
+KEY_BUCKETS = 32
+
+# Merges into one table take turns, whichever stream of the application they belong to.
+turns: defaultdict[str, Lock] = defaultdict(Lock)
 
 
 def upsert(target: DataFrame, updates: DataFrame, key: str = "event_id", newer_wins: bool = True) -> DataFrame:
@@ -94,52 +107,175 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
     return silver_rows(spark, path).where(F.col("event_id").isNotNull())
 
 
-def touched_dates(updates: DataFrame, target: DataFrame) -> tuple[set, set]:
-    """Dates of the updates, and other dates where their keys stand now (one per day, so small sets)."""
-    new = updates.select("event_id", F.col("window_date").alias("new_date"))
-    moved = target.select("event_id", "window_date").join(new, "event_id").where("new_date <> window_date")
-    both = new.select(F.col("new_date").alias("day"), F.lit(True).alias("is_new")).unionByName(
-        moved.select(F.col("window_date").alias("day"), F.lit(False).alias("is_new"))
-    )
-    days = both.distinct().collect()
-    dates = {r["day"] for r in days if r["is_new"]}
-    return dates, {r["day"] for r in days} - dates
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("event_id"), F.lit(KEY_BUCKETS)).cast("int").alias("bucket")
+
+
+def key_index(spark: SparkSession, path: str) -> DataFrame:
+    """``event_id, window_date, bucket``: every date on which a key of the table at ``path`` has stood."""
+    index = f"{path.rstrip('/')}_keys"
+    if not path_exists(spark, f"{index}/_SUCCESS"):
+        add_to_key_index(read_silver(spark, path), path)
+    return spark.read.schema("event_id string, window_date date, bucket int").parquet(index)
+
+
+def add_to_key_index(rows: DataFrame, path: str) -> None:
+    """Record where the keys of ``rows`` stand.  Repeated entries do no harm, so a replay may add them again."""
+    entries = rows.select("event_id", "window_date", _bucket())
+    entries.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(f"{path.rstrip('/')}_keys")
+
+
+def touched_dates(updates: DataFrame, index: DataFrame) -> tuple[set, set, DataFrame]:
+    """Dates of the updates, other dates where their keys have stood (one per day, so small sets), and their part of the index."""
+    new = updates.select("event_id", F.col("window_date").alias("new_date"), _bucket())
+    parts = new.select("bucket", "new_date").distinct().collect()
+    known = index.where(F.col("bucket").isin({r["bucket"] for r in parts})).drop("bucket")
+    moved = known.join(new, "event_id").where("new_date <> window_date").select("window_date").distinct()
+    dates = {r["new_date"] for r in parts}
+    return dates, {r[0] for r in moved.collect()} - dates, known
 
 
 def merge_into_silver(
-    spark: SparkSession, latest: DataFrame, path: str, newer_wins: bool = True, batch: str | None = None
+    spark: SparkSession,
+    latest: DataFrame,
+    path: str,
+    newer_wins: bool = True,
+    batch: str | None = None,
+    stream: str = "batches",
+    feed: str | None = None,
 ) -> DataFrame:
     """Upsert a batch of latest readings into Silver at ``path``, creating it when absent.
 
-    ``batch`` names the batch; a caller that may replay one must give it and
-    clear the staging folder of a batch (``staging_folder``) once a later one is in.
-    Returns the rows of the touched dates as stored.  A batch without rows
-    changes nothing.
+    A caller that may replay a batch names it with ``batch``, and with ``stream`` the
+    sequence of batches it belongs to; a replay changes nothing.  With ``feed``, what the
+    batch inserted and replaced is also written to the table's change feed under that
+    name.  Returns the rows of the touched dates as stored.  A batch without rows changes
+    nothing.
     """
-    staging = staging_folder(path, batch or uuid.uuid4().hex)
-    if not path_exists(spark, f"{staging}/_SUCCESS"):
-        rows = to_silver_rows(latest).persist()
-        try:
-            target = read_silver(spark, path)
-            new, left = touched_dates(rows, target)
-            if not new:
-                return silver_rows(spark, path).limit(0)
-            merged = upsert(target.where(F.col("window_date").isin(new | left)), rows, newer_wins=newer_wins)
-            if left:
-                # A row without a key keeps the date in what is written, even if all its keys moved away.
-                days = spark.createDataFrame([(d,) for d in left], "window_date date")
-                merged = merged.unionByName(days, allowMissingColumns=True)
-            merged.write.mode("overwrite").parquet(staging)
-        finally:
-            rows.unpersist()
-    staged = spark.read.schema(SILVER_SCHEMA).parquet(staging)
-    write_partitions(staged, path)
-    dates = [r[0] for r in staged.select("window_date").distinct().collect()]
-    if batch is None:
-        remove_folder(spark, staging)
+    with turns[path.rstrip("/")]:
+        staged = Staging(spark, path)
+        mine = f"{stream}/{batch or uuid.uuid4().hex}"
+        dates = staged.applied_before(mine)
+        if dates is None:
+            if not staged.is_complete(mine):
+                staged.finish_others(mine)
+                if not _stage(spark, latest, path, newer_wins, staged.folder(mine), feed):
+                    return silver_rows(spark, path).limit(0)
+            dates = staged.apply(mine)
+            if staged.finish_others(mine):  # these came after the batch that is replayed here
+                staged.retire(mine)
+            else:
+                staged.retire_others(mine, keep_notes=feed is not None)
+            if batch is None:
+                remove_folder(spark, staged.folder(mine))
     return silver_rows(spark, path).where(F.col("window_date").isin(dates))
 
 
-def staging_folder(path: str, batch: str) -> str:
-    """Where the merged rows of a batch are before they replace those in Silver."""
-    return f"{path.rstrip('/')}_staging/{batch}"
+def _stage(spark: SparkSession, latest: DataFrame, path: str, newer_wins: bool, folder: str, feed: str | None) -> bool:
+    """Write what the batch makes of the dates it touches to its staging folder; False if it has no rows."""
+    rows = to_silver_rows(latest).persist()
+    try:
+        new, left, known = touched_dates(rows, key_index(spark, path))
+        if not new:
+            return False
+        target = read_silver(spark, path).where(F.col("window_date").isin(new | left))
+        merged = upsert(target, rows, newer_wins=newer_wins)
+        if feed is not None:
+            changes = changed_rows(target, merged).withColumn("batch", F.lit(feed))
+            changes.write.mode("overwrite").parquet(f"{folder}/changes")
+        if left:
+            # A row without a key keeps the date in what is written, even if all its keys moved away.
+            days = spark.createDataFrame([(d,) for d in left], "window_date date")
+            merged = merged.unionByName(days, allowMissingColumns=True)
+        add_to_key_index(rows.join(known, ["event_id", "window_date"], "left_anti"), path)
+        write_note(spark, f"{folder}/dates", " ".join(sorted(str(d) for d in new | left)))
+        merged.write.mode("overwrite").parquet(f"{folder}/rows")
+    finally:
+        rows.unpersist()
+    return True
+
+
+def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Keys that differ between two states of a table: ``change``, the new row, and the old one as ``old_<column>``."""
+    columns = [c for c in READING_COLUMNS if c != "event_id"]
+    old = before.select("event_id", *[F.col(c).alias(f"old_{c}") for c in columns], F.lit(True).alias("known"))
+    same = F.lit(True)
+    for c in columns:
+        same = same & F.col(c).eqNullSafe(F.col(f"old_{c}"))
+    both = after.select(*READING_COLUMNS).join(old, "event_id", "left").where(F.col("known").isNull() | ~same)
+    change = F.when(F.col("known"), "update").otherwise("insert").alias("change")
+    return both.select("event_id", change, *columns, *[f"old_{c}" for c in columns])
+
+
+def read_changes(spark: SparkSession, path: str) -> DataFrame:
+    """The change feed of Silver at ``path``, with the name of the ``batch`` that made each change."""
+    feed = f"{path.rstrip('/')}_changes"
+    if not path_exists(spark, feed):
+        none = spark.createDataFrame([], SILVER_SCHEMA)
+        return changed_rows(none, none).withColumn("batch", F.lit("")).limit(0)
+    return spark.read.option("recursiveFileLookup", "true").parquet(feed)
+
+
+class Staging:
+    """Merged rows of batches before and while they replace those in Silver.
+
+    Each batch has a folder ``<stream>/<batch>``.  It is complete once its ``rows`` are,
+    and applied once it has a marker that lists its dates.  When a later batch has been
+    applied, only that marker is left; for earlier batches of one stream it goes too,
+    unless they have a change feed, which a replay must not write anew.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.path = spark, path.rstrip("/")
+        self.root = f"{self.path}_staging"
+
+    def folder(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def is_complete(self, name: str) -> bool:
+        return path_exists(self.spark, f"{self.folder(name)}/rows/_SUCCESS")
+
+    def applied(self, name: str) -> list[str] | None:
+        """Dates of an applied batch, None if it is not applied."""
+        note = read_note(self.spark, f"{self.folder(name)}/applied")
+        return None if note is None else note.split()
+
+    def applied_before(self, name: str) -> list[str] | None:
+        """Dates of a batch that was applied before a later one, else None."""
+        return None if self.is_complete(name) else self.applied(name)
+
+    def others(self, name: str) -> list[str]:
+        streams = child_names(self.spark, self.root)
+        found = [f"{s}/{b}" for s in streams for b in child_names(self.spark, f"{self.root}/{s}")]
+        return [f for f in found if f != name]
+
+    def apply(self, name: str) -> list[str]:
+        """Replace the dates of a complete batch in Silver; doing it twice changes nothing."""
+        staged = self.spark.read.schema(SILVER_SCHEMA).parquet(f"{self.folder(name)}/rows")
+        write_partitions(staged, self.path)
+        if path_exists(self.spark, f"{self.folder(name)}/changes"):
+            changes = self.spark.read.parquet(f"{self.folder(name)}/changes")
+            changes.write.mode("overwrite").parquet(f"{self.path}_changes/{name}")
+        dates = read_note(self.spark, f"{self.folder(name)}/dates").split()
+        write_note(self.spark, f"{self.folder(name)}/applied", " ".join(dates))
+        return dates
+
+    def finish_others(self, name: str) -> bool:
+        """Apply complete batches of other streams that stopped before they were applied."""
+        unfinished = [o for o in self.others(name) if self.is_complete(o) and self.applied(o) is None]
+        for other in unfinished:
+            self.apply(other)
+        return bool(unfinished)
+
+    def retire(self, name: str) -> None:
+        """Keep only the marker of an applied batch, since a later one may have changed its dates."""
+        for part in ("rows", "changes"):
+            remove_folder(self.spark, f"{self.folder(name)}/{part}")
+
+    def retire_others(self, name: str, keep_notes: bool) -> None:
+        stream = name.split("/")[0]
+        for other in self.others(name):
+            if other.split("/")[0] == stream and not keep_notes:
+                remove_folder(self.spark, self.folder(other))
+            else:
+                self.retire(other)

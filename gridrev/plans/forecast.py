@@ -77,3 +77,13 @@ def forecast_error_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_error_by_lead(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast accuracy by hours of lead before the window, from the Bronze history."""
     return history.forecast_error_by_lead(load(spark, folder, "bronze_readings"))
+
+
+def forecast_skill(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each series' forecast beats the intensity measured a day earlier."""
+    return ops.forecast_skill(load(spark, folder, "window_state"))
+
+
+def forecast_vintages(spark: SparkSession, folder: str) -> DataFrame:
+    """For each window, the forecasts known 12, 6, 3 and 1 hours ahead, beside its measured value."""
+    return ops.forecast_vintages(load(spark, folder, "bronze_readings"))

@@ -8,29 +8,37 @@ checkpoint folder, and returns the table it maintains, read back from disk.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridrev.operators.ingest import DEFAULT_SOURCE
-from gridrev.operators.upsert import create_silver, merge_into_silver, read_silver
-from gridrev.operators.changes import bronze_latest, silver_differences
+from gridrev.operators.ingest import DEFAULT_SOURCE, poll_elements, shape_readings
+from gridrev.operators.upsert import create_silver, merge_into_silver, read_changes, read_silver
+from gridrev.operators.changes import bronze_latest, load_by_day, silver_differences
 from gridrev.operators.compaction import compact_bronze, serve_bronze
-from gridrev.plans.common import load
-from gridrev.schemas import READING_COLUMNS, STATE_COLUMNS
+from gridrev.operators.repair import repair_silver
+from gridrev.operators.retention import apply_retention
+from gridrev.plans.common import bronze_known_at, load
+from gridrev.schemas import PAYLOAD_SCHEMA, READING_COLUMNS, STATE_COLUMNS
 from gridrev.session import configure, job_folder
 from gridrev.sources.messages import read_messages
-from gridrev.sources.tables import stream_table, table_file
+from gridrev.operators.serving import instant
+from gridrev.sources.tables import path_exists, stream_table, table_file
 from gridrev.streaming import monitors
 from gridrev.streaming.bronze import BRONZE_COLUMNS, append_bronze
+from gridrev.streaming.gold import read_gold, refresh_gold
 from gridrev.streaming.hops import run_flow
 from gridrev.streaming.refresh import read_kpis, refresh_kpis
 from gridrev.streaming.silver import maintain_silver, rebuild_silver
 from gridrev.schemas import READING_SCHEMA
 
+# Files of a backlog that one micro-batch may take, so that a first run is not one giant batch.
+FILES_PER_BATCH = 1000
+
 
 def bronze_to_silver(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Stream the Bronze history into Silver (validate, latest per key, create or upsert)."""
     configure(spark)
     root = root or job_folder(spark, "bronze_to_silver")
-    bronze = stream_table(spark, table_file(folder, "bronze_readings"), READING_SCHEMA)
+    bronze = stream_table(spark, table_file(folder, "bronze_readings"), READING_SCHEMA, FILES_PER_BATCH)
     maintain_silver(bronze, f"{root}/silver", f"{root}/_checkpoints/silver", f"{root}/quarantine").awaitTermination()
     return read_silver(spark, f"{root}/silver")
 
@@ -61,7 +69,7 @@ def messages_to_bronze(spark: SparkSession, folder: str, root: str | None = None
 def silver_rebuild(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Audit the live Silver: rebuild it from all of Bronze into a table of its own and list the differing keys."""
     live = load(spark, folder, "live_silver")
-    bronze = stream_table(spark, table_file(folder, "bronze_readings"), READING_SCHEMA)
+    bronze = stream_table(spark, table_file(folder, "bronze_readings"), READING_SCHEMA, FILES_PER_BATCH)
     rebuilt = rebuild_silver(bronze, root or job_folder(spark, "silver_rebuild"))
     return silver_differences(read_silver(spark, rebuilt), live)
 
@@ -79,7 +87,7 @@ def stream_kpi_refresh(spark: SparkSession, folder: str, root: str | None = None
     configure(spark)
     root = root or job_folder(spark, "stream_kpi_refresh")
     kpi_path = f"{root}/kpis"
-    bronze = stream_table(spark, table_file(folder, "bronze_readings"), READING_SCHEMA)
+    bronze = stream_table(spark, table_file(folder, "bronze_readings"), READING_SCHEMA, FILES_PER_BATCH)
     maintain_silver(
         bronze,
         f"{root}/silver",
@@ -90,6 +98,77 @@ def stream_kpi_refresh(spark: SparkSession, folder: str, root: str | None = None
     return read_kpis(spark, kpi_path)
 
 
+def bronze_to_gold(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Maintain Silver from the Bronze stream and the daily intensity per series after each batch."""
+    configure(spark)
+    root = root or job_folder(spark, "bronze_to_gold")
+    gold = f"{root}/gold"
+    bronze = stream_table(spark, table_file(folder, "bronze_readings"), READING_SCHEMA, FILES_PER_BATCH)
+    maintain_silver(
+        bronze,
+        f"{root}/silver",
+        f"{root}/_checkpoints/silver",
+        after_merge=lambda merged, _batch_id: refresh_gold(merged, gold),
+    ).awaitTermination()
+    columns = ["scope", "window_date", "windows", "actual_windows", "mean_forecast", "mean_actual", "mean_error"]
+    return read_gold(spark, gold).select(*columns)
+
+
+def silver_repair(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Repair a copy of the live Silver table from Bronze, keeping windows that Bronze lacks.
+
+    Run again with the same ``root``, a repair that was stopped goes on where it was.
+    """
+    configure(spark)
+    root = root or job_folder(spark, "silver_repair")
+    path = f"{root}/silver"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        create_silver(load(spark, folder, "live_silver").select(*STATE_COLUMNS), path)
+    repair_silver(spark, load(spark, folder, "bronze_readings"), path)
+    return read_silver(spark, path).select(*STATE_COLUMNS)
+
+
+def bronze_retention(spark: SparkSession, folder: str, keep_from=None, root: str | None = None) -> DataFrame:
+    """Move readings fetched before ``keep_from`` to an archive, but for those that a rebuild of Silver needs.
+
+    ``keep_from`` defaults to midway between the first and the last fetch.  Returns the
+    rows that stay.
+    """
+    bronze = load(spark, folder, "bronze_readings")
+    limit = bronze_known_at(bronze) if keep_from is None else instant(keep_from)
+    return apply_retention(spark, bronze, root or job_folder(spark, "bronze_retention"), limit)
+
+
+def silver_from_two_feeds(spark: SparkSession, folder: str, root: str | None = None, source: str = DEFAULT_SOURCE) -> DataFrame:
+    """Feed one Silver from the Bronze stream and, at the same time, from stored poll responses."""
+    configure(spark)
+    root = root or job_folder(spark, "silver_from_two_feeds")
+    payloads = stream_table(spark, table_file(folder, "poll_payloads"), PAYLOAD_SCHEMA, FILES_PER_BATCH)
+    feeds = {
+        "bronze": stream_table(spark, table_file(folder, "bronze_readings"), READING_SCHEMA, FILES_PER_BATCH),
+        "payloads": shape_readings(poll_elements(payloads), source).select(*READING_COLUMNS),
+    }
+    running = [maintain_silver(feed, f"{root}/silver", f"{root}/_checkpoints/{name}") for name, feed in feeds.items()]
+    for query in running:
+        query.awaitTermination()
+    return read_silver(spark, f"{root}/silver").select(*STATE_COLUMNS)
+
+
+def silver_change_feed(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load Bronze into the existing Silver table day by day; returns what each day inserted or replaced.
+
+    Run again with the same ``root``, a load that was stopped goes on where it was.
+    """
+    configure(spark)
+    root = root or job_folder(spark, "silver_change_feed")
+    path = f"{root}/silver"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        create_silver(load(spark, folder, "window_state").select(*STATE_COLUMNS), path)
+    load_by_day(spark, load(spark, folder, "bronze_readings"), path)
+    changes = read_changes(spark, path)
+    return changes.select(F.to_date("batch").alias("batch_date"), *[c for c in changes.columns if c != "batch"])
+
+
 def bronze_compaction(
     spark: SparkSession, folder: str, out: str | None = None, view: str = "bronze_history"
 ) -> DataFrame:

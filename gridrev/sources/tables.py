@@ -30,6 +30,37 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names of the files and folders in a folder; none where there is no folder."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(status.getPath().getName() for status in fs.listStatus(p)) if fs.exists(p) else []
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, which exists only once it is whole."""
+    jvm = spark.sparkContext._jvm
+    p, part = jvm.org.apache.hadoop.fs.Path(path), jvm.org.apache.hadoop.fs.Path(f"{path}.part")
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(part, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+    fs.delete(p, False)
+    fs.rename(part, p)
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, None where there is none."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return None
+    file = fs.open(p)
+    text = bytes(file.readAllBytes()).decode()
+    file.close()
+    return text
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller made itself."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

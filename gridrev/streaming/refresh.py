@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from gridrev.functions.measures import nan_to_null
 from gridrev.operators import serving as ops
-from gridrev.operators.upsert import write_partitions
+from gridrev.operators.upsert import read_silver, write_partitions
+from gridrev.sources.tables import path_exists
 
 KPI_COLUMNS = ["scope", "event_id", "window_start", "forecast", "actual", "delta", "index", "fetched_at_ts"]
 
@@ -72,5 +73,7 @@ def refresh_kpis(spark: SparkSession, merged: DataFrame, kpi_path: str) -> None:
 
 def read_kpis(spark: SparkSession, kpi_path: str) -> DataFrame:
     """The KPI table as served: one row per series."""
+    if not path_exists(spark, kpi_path):  # no batch had a valid reading yet
+        return newest_per_scope(read_silver(spark, kpi_path)).select(*KPI_COLUMNS)
     daily = spark.read.parquet(kpi_path).where(F.col("scope").isNotNull())
     return _newest(daily, ("scope",)).select(*KPI_COLUMNS)

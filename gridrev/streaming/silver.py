@@ -5,8 +5,9 @@ quarantine table with their reason.  The batch is reduced to the latest
 valid reading per key, and Silver is created from the first batch or
 upserted with it.  Ranking is not allowed on a stream, so this runs inside
 ``foreachBatch``.  Replaying a batch after a failure leaves the same state:
-quarantine output is keyed by batch id and an upsert is staged under its
-batch id before it replaces rows.
+quarantine output is keyed by stream and batch, and an upsert is staged under both
+before it replaces rows.  A stream is known by the id that its checkpoint keeps, so
+a new checkpoint, whose batches count from 0 again, is a new stream.
 """
 
 from __future__ import annotations
@@ -19,9 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridrev.operators.readings import latest_per_key, with_quarantine_reason
-from gridrev.operators.upsert import merge_into_silver, staging_folder
+from gridrev.operators.upsert import merge_into_silver
 from gridrev.schemas import READING_COLUMNS
-from gridrev.sources.tables import remove_folder
 
 
 def silver_batch(
@@ -36,11 +36,10 @@ def silver_batch(
     ``after_merge`` receives the merged rows of the dates the batch touched.
     """
 
-    staged: list[str] = []  # staging folders made here that a replay may still need
-
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
+        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
         rows = with_quarantine_reason(batch.select(*READING_COLUMNS))
         if quarantine_path:
             rows = rows.persist()  # read twice: quarantine write, then Silver
@@ -48,18 +47,15 @@ def silver_batch(
             if quarantine_path:
                 (
                     rows.where(F.col("reason").isNotNull())
-                    .select(*READING_COLUMNS, "reason", F.lit(batch_id).alias("batch_id"))
+                    .select(*READING_COLUMNS, "reason", F.lit(stream).alias("stream"), F.lit(batch_id).alias("batch_id"))
                     .write.mode("overwrite")
                     .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy("batch_id")
+                    .partitionBy("stream", "batch_id")
                     .parquet(quarantine_path)
                 )
             valid = rows.where(F.col("reason").isNull())
             latest = latest_per_key(valid)
-            merged = merge_into_silver(spark, latest, silver_path, newer_wins=newer_wins, batch=f"batch-{batch_id}")
-            while staged:  # batches before this one are committed
-                remove_folder(spark, staged.pop())
-            staged.append(staging_folder(silver_path, f"batch-{batch_id}"))
+            merged = merge_into_silver(spark, latest, silver_path, newer_wins, f"batch-{batch_id}", stream)
             if after_merge is not None:
                 after_merge(merged, batch_id)
         finally:

@@ -11,7 +11,7 @@ import duckdb
 
 from gridrev.plans import forecast, history, ingest, quality, serving, tables
 
-TABLES = ["poll_payloads", "topic_messages", "bronze_readings", "window_state"]
+TABLES = ["poll_payloads", "topic_messages", "bronze_readings", "window_state", "live_silver"]
 JOB_MODULES = [forecast, history, ingest, quality, serving, tables]
 
 
