@@ -25,7 +25,9 @@ RULES = {
 }
 
 DAMPING = 0.85
-STEPS = 6
+# Ranks are spread until so many further steps reach no other host and move no more than this share of them.
+STEPS_AT_A_TIME = 4
+TOLERANCE = 0.01
 # A host is blocked when trust makes up less than this share of its trust and distrust.
 LEAST_TRUST = 0.25
 
@@ -88,13 +90,23 @@ def host_trust(judged: DataFrame) -> DataFrame:
     seeds = judged.where(F.col("verdict").isNotNull() & (F.col("host") != "")).groupBy("verdict", "host").count()
     seeds = cut(seeds.select(F.col("verdict").alias("kind"), "host", F.col("count").cast("double").alias("rank")))
 
-    ranks = seeds
-    for _ in range(STEPS):
-        sent = flows.join(ranks.withColumnRenamed("host", "sender"), ["kind", "sender"]).select(
-            "kind", "host", (DAMPING * F.col("rank") / F.col("parts")).alias("rank")
+    ranks, settled = seeds, False
+    while not settled:
+        before = ranks
+        for _ in range(STEPS_AT_A_TIME):
+            sent = flows.join(ranks.withColumnRenamed("host", "sender"), ["kind", "sender"]).select(
+                "kind", "host", (DAMPING * F.col("rank") / F.col("parts")).alias("rank")
+            )
+            started = seeds.withColumn("rank", (1 - DAMPING) * F.col("rank"))
+            ranks = sent.unionByName(started).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+        ranks = cut(ranks)
+        both = ranks.select("kind", "host", "rank", F.lit(0.0).alias("old")).unionByName(
+            before.select("kind", "host", F.lit(0.0).alias("rank"), F.col("rank").alias("old"))
         )
-        started = seeds.withColumn("rank", (1 - DAMPING) * F.col("rank"))
-        ranks = sent.unionByName(started).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+        moved = both.groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("old").alias("old"))
+        # Without seeds there is nothing to spread, and the sums are NULL.
+        share = F.sum(F.abs(F.col("rank") - F.col("old"))) <= TOLERANCE * F.sum("old")
+        settled = moved.agg(F.coalesce(share & ~F.bool_or(F.col("old") == 0), F.lit(True))).first()[0]
     trust, distrust = (F.when(F.col("kind") == kind, F.col("rank")).otherwise(0.0) for kind in ("allow", "block"))
     return ranks.groupBy("host").agg(F.sum(trust).alias("trust"), F.sum(distrust).alias("distrust"))
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from random import Random
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
+from uuid import UUID as UUID_TYPE
 
 ALNUM = ascii_letters + digits
 BASE64, BASE64_URL = ALNUM + "+/", ALNUM + "-_"
@@ -21,13 +22,14 @@ ENDINGS = ["html", "txt", "py", "tar.gz", "com", "org", "example", "json", "png"
 AROUND = [(" ", " "), (' "', '" '), (" (", ") "), ("\n", "\n"), (": ", ", "), (" '", "'. "), (" <", "> ")]
 
 SEPARATORS = re.compile(r"[+/_.=-]+")
-# A word or joinedWords with a short number, a number with a short unit, or part of a time stamp.
-PLAIN = re.compile(r"(?:[A-Z]?[a-z]{1,15}|[A-Z]{1,8}|[A-Z]?[a-z]{2,15}(?:[A-Z][a-z]{2,15}){1,5})\d{0,4}|\d{1,8}[A-Za-z]{0,2}|(?:\d{6})?\d\dT\d{2,6}Z?")
+UUID = re.compile(r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}")
+# A word or joinedWords with a short number, two words around one, a number with a short unit, or part of a time stamp.
+PLAIN = re.compile(r"[A-Z]?[a-z]{3,15}\d{1,4}[A-Z]?[a-z]{3,15}|(?:[A-Z]?[a-z]{1,15}|[A-Z]{1,8}|[A-Z]?[a-z]{2,15}(?:[A-Z][a-z]{2,15}){1,5})\d{0,4}|\d{1,8}[A-Za-z]{0,2}|(?:\d{6})?\d\dT\d{2,6}Z?")
 
 
 def is_plain(s: str) -> bool:
-    """Whether a string has a known harmless form: host names, paths, dates, identifiers."""
-    return all(PLAIN.fullmatch(part) for part in SEPARATORS.split(s) if part)
+    """Whether a string has a known harmless form: host names, paths, dates, identifiers, UUIDs."""
+    return all(PLAIN.fullmatch(part) for part in SEPARATORS.split(UUID.sub("", s)) if part)
 
 
 def secret(pick: Random) -> str:
@@ -64,6 +66,11 @@ def harmless(pick: Random) -> str:
     def words(least: int, most: int, between: str) -> str:
         return between.join(word() for _ in range(pick.randint(least, most)))
 
+    def joined() -> str:
+        """A made-up name of a few syllables, so that no list of words is learned by heart."""
+        name = "".join(pick.choice("bcdfghjklmnprstvwyz") + pick.choice("aeiou") + pick.choice(["", "n", "r", "s", "ng"]) for _ in range(pick.randint(2, 4)))
+        return pick.choice([name, name.title()])
+
     def day() -> str:
         return f"{pick.randint(1990, 2030)}-{pick.randint(1, 12):02}-{pick.randint(1, 28):02}"
 
@@ -80,6 +87,11 @@ def harmless(pick: Random) -> str:
         lambda: f"{day().replace('-', '')}T{pick.randint(0, 235959):06}Z",
         lambda: f"{words(1, 2, '.').title()}.{words(1, 3, '.')}={pick.randint(0, 99999)}",
     ]
+    makers += [
+        lambda: str(UUID_TYPE(int=pick.getrandbits(128), version=4)),
+        lambda: f"/{words(1, 3, '/')}/{UUID_TYPE(int=pick.getrandbits(128), version=4)}",
+        lambda: f"{joined()}{pick.randint(1, 2030)}{joined().lower()}",
+    ]
     while True:
         s = pick.choice(makers)()
         if len(s) >= 16 and any(c.isdigit() for c in s) and any(c.isalpha() for c in s):
