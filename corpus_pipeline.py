@@ -1,7 +1,8 @@
 """Documents to training sequences: filter, deduplicate, remove secrets, pack.
 
 Every stage reads what the one before it wrote.  All but the last return the
-columns of the documents table.
+columns of the documents table.  Rows are told apart by their place, not by ``doc_id``, so
+repeated and NULL ids lose nothing.  An empty table passes through as an empty table.
 """
 
 from __future__ import annotations
@@ -21,12 +22,12 @@ from gridrev.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules; NULL, empty and very short texts don't, equal texts fare alike."""
     return judge(docs).where("kept").select("kept_columns.*")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of equal texts."""
+    """One row of each group of equal texts; NULL and empty texts are equal."""
     return find_copies(docs).where("kept").select("kept_columns.*")
 
 
@@ -42,13 +43,13 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with a mark in place of each secret."""
+    """All documents, with a mark in place of each secret; NULL texts stay NULL."""
     clean = redact_secrets(docs)
     return clean.withColumn("n_chars", F.char_length("text").cast("bigint")) if "n_chars" in docs.columns else clean
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of all documents, placed in sequences of 1,024."""
+    """Token ids of all documents, placed in sequences of 1,024; NULL and empty texts have an end id alone."""
     return pack(token_pieces(docs, tokenizer_file(BYTE_VOCABULARY)))
 
 
