@@ -39,7 +39,7 @@ from gridrev.schemas import READING_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA
 from gridrev.sources.tables import child_names, path_exists, read_note, remove_folder, write_note
 
 # Buckets of a key index; a table keeps the number it was created with.
-KEY_BUCKETS = 32
+KEY_BUCKETS = 16
 
 # Merges into one table take turns, whichever stream of the application they belong to.
 turns: defaultdict[str, Lock] = defaultdict(Lock)
