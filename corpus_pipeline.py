@@ -1,8 +1,7 @@
 """Documents to training sequences: filter, deduplicate, remove secrets, pack.
 
 Every stage reads what the one before it wrote.  All but the last return the
-columns of the documents table.  Rows are told apart by their place, not by ``doc_id``, so
-repeated and NULL ids lose nothing.  An empty table passes through as an empty table.
+columns of the documents table.  An empty table passes through as an empty table.
 """
 
 from __future__ import annotations
