@@ -34,3 +34,9 @@ def delta_label(c) -> Column:
 def forecast_error(actual, forecast) -> Column:
     """Actual minus forecast; NULL when either is NULL or NaN."""
     return nan_to_null(actual) - nan_to_null(forecast)
+
+
+def finite_or_null(c) -> Column:
+    """NaN and infinities become NULL; other values pass."""
+    x = _col(c)
+    return F.when(F.abs(x) < float("inf"), x)

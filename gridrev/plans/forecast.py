@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridrev.operators import forecast as ops
 from gridrev.operators import history
+from gridrev.operators.drift import forecast_drifts
+from gridrev.operators.footprint import complete_series as fill_series
 from gridrev.plans.common import load
 
 
@@ -87,3 +89,13 @@ def forecast_skill(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_vintages(spark: SparkSession, folder: str) -> DataFrame:
     """For each window, the forecasts known 12, 6, 3 and 1 hours ahead, beside its measured value."""
     return ops.forecast_vintages(load(spark, folder, "bronze_readings"))
+
+
+def forecast_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """When each series' forecast began to run persistently too low or too high."""
+    return forecast_drifts(load(spark, folder, "window_state"))
+
+
+def complete_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Half-hourly intensity of each series without gaps, each value marked with its origin."""
+    return fill_series(load(spark, folder, "window_state"))

@@ -16,6 +16,7 @@ from gridrev.operators.changes import bronze_latest, load_by_day, silver_differe
 from gridrev.operators.compaction import compact_bronze, serve_bronze
 from gridrev.operators.repair import repair_silver
 from gridrev.operators.retention import apply_retention
+from gridrev.operators.summaries import read_summaries, rolling_summaries, store_summaries
 from gridrev.plans.common import bronze_known_at, load
 from gridrev.schemas import PAYLOAD_SCHEMA, READING_COLUMNS, STATE_COLUMNS
 from gridrev.session import configure, job_folder
@@ -27,6 +28,7 @@ from gridrev.streaming.bronze import BRONZE_COLUMNS, append_bronze
 from gridrev.streaming.gold import read_gold, refresh_gold
 from gridrev.streaming.hops import run_flow
 from gridrev.streaming.refresh import read_kpis, refresh_kpis
+from gridrev.streaming.silence import read_alerts, start_silence_alerts
 from gridrev.streaming.silver import maintain_silver, rebuild_silver
 from gridrev.schemas import READING_SCHEMA
 
@@ -211,3 +213,19 @@ def stream_hourly_message_counts(spark: SparkSession, folder: str, root: str | N
     messages = read_messages(spark, table_file(folder, "topic_messages"))
     monitors.start_hourly_counts(messages, f"{root}/hourly", f"{root}/_checkpoints/hourly").awaitTermination()
     return monitors.read_hourly_counts(spark, f"{root}/hourly")
+
+
+def silent_series_alerts(spark: SparkSession, folder: str, root: str | None = None, limit_hours: int = 6) -> DataFrame:
+    """Watch the message stream for series that send nothing for more than ``limit_hours``; returns the alerts that stand."""
+    root = _monitor_root(spark, "silent_series_alerts", root)
+    messages = read_messages(spark, table_file(folder, "topic_messages"), max_files_per_trigger=FILES_PER_BATCH)
+    start_silence_alerts(messages, f"{root}/alerts", f"{root}/_checkpoints/alerts", limit_hours).awaitTermination()
+    return read_alerts(spark, f"{root}/alerts")
+
+
+def rolling_week_summary(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Store a small summary of each fetch date, and answer every week from the stored summaries alone."""
+    configure(spark)
+    path = f"{root or job_folder(spark, 'rolling_week_summary')}/daily_summaries"
+    store_summaries(load(spark, folder, "bronze_readings"), path)
+    return rolling_summaries(read_summaries(spark, path))

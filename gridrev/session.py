@@ -9,8 +9,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC for all date and hour arithmetic, adaptive
-# execution so shuffle width and skewed joins are fixed at run time, and JSON
-# objects that repeat a key are read with its last value.
+# execution so shuffle width and skewed joins are fixed at run time, JSON
+# objects that repeat a key are read with its last value, and sessions of a busy
+# series are merged before a stream shuffles them.
 RUNTIME_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +19,7 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 

@@ -17,7 +17,7 @@ from gridrev.operators.changes import bronze_latest, load_by_day
 from gridrev.operators.readings import latest_per_key, valid_readings
 from gridrev.operators.upsert import create_silver, merge_into_silver, read_changes, read_silver
 from gridrev.plans import tables
-from gridrev.schemas import PAYLOAD_SCHEMA, READING_COLUMNS, READING_SCHEMA, STATE_COLUMNS
+from gridrev.schemas import MESSAGE_SCHEMA, PAYLOAD_SCHEMA, READING_COLUMNS, READING_SCHEMA, STATE_COLUMNS
 from gridrev.sources.tables import stream_table
 from gridrev.streaming.gold import daily_intensity, read_gold, refresh_gold
 from gridrev.streaming.silver import maintain_silver, silver_batch
@@ -204,12 +204,12 @@ def test_retention_keeps_what_a_rebuild_needs(spark, readings, tmp_path):
 
 
 def test_jobs_run_on_empty_tables(spark, tmp_path):
-    for name, schema in {"bronze_readings": READING_SCHEMA, "poll_payloads": PAYLOAD_SCHEMA}.items():
+    for name, schema in {"bronze_readings": READING_SCHEMA, "poll_payloads": PAYLOAD_SCHEMA, "topic_messages": MESSAGE_SCHEMA}.items():
         spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
     for name in ("live_silver", "window_state"):
         spark.createDataFrame([], READING_SCHEMA).withColumn("fetched_at_ts", F.lit(None).cast("timestamp")).write.parquet(str(tmp_path / f"{name}.parquet"))
     for job in (tables.stream_kpi_refresh, tables.bronze_compaction, tables.bronze_to_gold, tables.silver_repair, tables.bronze_retention,
-                tables.silver_from_two_feeds, tables.silver_change_feed):
+                tables.silver_from_two_feeds, tables.silver_change_feed, tables.silent_series_alerts, tables.rolling_week_summary):
         assert job(spark, str(tmp_path)).count() == 0, job.__name__
 
 
