@@ -5,14 +5,15 @@ digits used as letters become the letters they stand for, and everything else
 becomes a space.  An automaton finds the lexicon's words and word beginnings in one
 pass.  Their weights are summed, hits inside harmless phrases left out, and the
 sum is set in relation to the number of words, so one odd word in a long
-text says little.
+text says little.  Harmless phrases are word pairs around a hit that clean
+documents hold at least as often as toxic ones.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -30,7 +31,7 @@ LEAST_SUPPORT = 8
 LEAST_WEIGHT = 1.5
 BEGINNINGS = range(4, 9)
 
-# Phrases in which a lexicon word is harmless.
+# Phrases in which a lexicon word is always harmless; more are learned from clean documents.
 HARMLESS = ("trash can", "trash bag", "class clown", "clown fish", "pond scum", "worthless check")
 
 # Letters and signs that look like a Latin letter.
@@ -97,43 +98,59 @@ def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text")
 
 
-def count_terms(training: DataFrame) -> DataFrame:
-    """``term, toxic, n``: in how many training documents of either kind each term occurs."""
+def count_terms(training: DataFrame, find: Callable[[list[str]], Iterable[str]]) -> DataFrame:
+    """``term, bad, good, weight``: how many toxic and clean training documents hold each term.
+
+    ``find`` gives the terms of a folded text; ``weight`` is the log of how much more frequent a
+    term is in toxic documents.
+    """
 
     def count(batches: Iterator) -> Iterator:
         counts: Counter = Counter()
         for batch in batches:
             for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                counts.update((t, toxic) for t in {t for w in set(fold(text or "")) for t in terms_of(w)})
+                counts.update((t, toxic) for t in set(find(fold(text or ""))))
         rows = [(term, toxic, n) for (term, toxic), n in counts.items()]
         names = ["term", "toxic", "n"]
         yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows], pa.schema([("term", pa.string()), ("toxic", pa.int32()), ("n", pa.int64())]))
 
-    return training.mapInArrow(count, "term string, toxic int, n bigint")
-
-
-def learn_lexicon(training: DataFrame) -> dict[str, float]:
-    """Terms that are far more frequent in toxic documents, with the log of how much more."""
     totals = {r["toxic"]: r["count"] for r in training.groupBy("toxic").count().collect()}
     toxic, clean = totals.get(1, 0) + 1, totals.get(0, 0) + 1
-    counts = count_terms(training).groupBy("term").agg(
+    counts = training.mapInArrow(count, "term string, toxic int, n bigint").groupBy("term").agg(
         F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("bad"),
         F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("good"),
     )
     weight = F.log((F.col("bad") + 0.5) / toxic) - F.log((F.col("good") + 0.5) / clean)
-    telling = counts.where(F.col("bad") >= LEAST_SUPPORT).withColumn("weight", weight).where(F.col("weight") >= LEAST_WEIGHT)
+    return counts.withColumn("weight", weight)
+
+
+def learn_lexicon(training: DataFrame) -> dict[str, float]:
+    """Terms that are far more frequent in toxic documents, with the log of how much more."""
+    counts = count_terms(training, lambda words: (t for w in set(words) for t in terms_of(w)))
+    telling = counts.where((F.col("bad") >= LEAST_SUPPORT) & (F.col("weight") >= LEAST_WEIGHT))
     best = telling.orderBy(F.desc(F.col("weight") * F.sqrt("bad")), "term").limit(LEXICON_TERMS)
     return {r["term"]: r["weight"] for r in best.collect()}
 
 
+def learn_harmless(training: DataFrame, weights: dict[str, float]) -> list[str]:
+    """Word pairs with a lexicon hit that are no more frequent in toxic documents than in clean ones."""
+
+    def pairs(words: list[str]) -> Iterator[str]:
+        known = {w: any(t in weights for t in terms_of(w)) for w in set(words)}
+        return (f"{a} {b}" for a, b in zip(words, words[1:]) if known[a] or known[b])
+
+    clean = count_terms(training, pairs).where((F.col("good") >= LEAST_SUPPORT) & (F.col("weight") <= 0))
+    return [r["term"] for r in clean.orderBy(F.desc("good"), "term").limit(LEXICON_TERMS).collect()]
+
+
 class Lexicon:
     """The automaton over a lexicon and the harmless phrases."""
 
-    def __init__(self, weights: dict[str, float]) -> None:
+    def __init__(self, weights: dict[str, float], harmless: Iterable[str]) -> None:
         self.automaton = ahocorasick.Automaton()
         for term, weight in weights.items():
             self.automaton.add_word(term, (len(term), weight))
-        for phrase in HARMLESS:
+        for phrase in (*HARMLESS, *harmless):
             term = f" {' '.join(fold(phrase))} "
             self.automaton.add_word(term, (len(term), None))
         self.automaton.make_automaton()
@@ -164,9 +181,8 @@ def fit_scores(features: np.ndarray, toxic: np.ndarray) -> list[float]:
     return beta.tolist()
 
 
-def lexicon_features(weights: dict[str, float], texts: list[str]) -> np.ndarray:
+def lexicon_features(lexicon: Lexicon, texts: list[str]) -> np.ndarray:
     """The features of several texts as rows."""
-    lexicon = Lexicon(weights)
     return np.array([lexicon.features(t or "") for t in texts]).reshape(-1, 2)
 
 
@@ -181,10 +197,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -
     training = training_rows(docs, labels).persist()
     try:
         weights = learn_lexicon(training)
+        harmless = learn_harmless(training, weights)
 
         def measure(batches: Iterator) -> Iterator:
+            lexicon = Lexicon(weights, harmless)
             for batch in batches:
-                found = lexicon_features(weights, batch.column(1).to_pylist())
+                found = lexicon_features(lexicon, batch.column(1).to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array(found[:, 0]), pa.array(found[:, 1])], ["toxic", "total", "share"]
                 )
@@ -196,7 +214,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -
     beta = fit_scores(rows[:, 1:], rows[:, 0]) if len(rows) else None
 
     def score(batches: Iterator[list[str]]) -> Iterator[dict[str, list]]:
-        lexicon = Lexicon(weights)
+        lexicon = Lexicon(weights, harmless)
         for texts in batches:
             if beta is None:
                 yield {"score": [0.0] * len(texts)}
