@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridrev.functions.codec import encode_value, with_reading
 from gridrev.operators.readings import ORDER_COLUMNS, latest_per_key, valid_readings
-from gridrev.operators.upsert import merge_into_silver, read_silver, upsert
-from gridrev.schemas import READING_COLUMNS, STATE_COLUMNS
+from gridrev.operators.upsert import merge_into_silver, read_silver, upsert, write_partitions
+from gridrev.schemas import READING_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA, STATE_COLUMNS
+from gridrev.sources.tables import remove_folder
 
 # Columns compared to tell a fetch-time-only update from a change of values.
 VALUE_COLUMNS = ["from_ts", "to_ts", "forecast_gco2_kwh", "actual_gco2_kwh", "index", "source", "scope"]
@@ -94,20 +99,36 @@ def replay_by_day(spark: SparkSession, bronze: DataFrame, path: str) -> DataFram
     return spark.createDataFrame(growth, columns)
 
 
-def load_by_day(spark: SparkSession, bronze: DataFrame, path: str) -> None:
+def load_by_day(spark: SparkSession, bronze: DataFrame, path: str) -> list[tuple[date, int, int]]:
     """Apply Bronze to the Silver table at ``path`` one UTC fetch day at a time, and feed its changes.
 
     Each day is a batch of its own, so a load that stopped continues where it was, and
-    the change feed (``upsert.read_changes``) has each day's changes once.
+    the change feed (``upsert.read_changes``) has each day's changes once.  Bronze is
+    read once: the latest reading of every key and day goes to a table by day, of which
+    each merge reads its own part.  Returns each day with its valid readings and keys.
     """
-    valid = valid_readings(bronze).withColumn("batch_date", F.to_date("fetched_at_ts")).persist()
+    stored = f"{path.rstrip('/')}_days-{uuid.uuid4().hex}"
     try:
+        write_partitions(latest_by_day(bronze), stored, "batch_date")
+        added = [T.StructField("readings", T.LongType()), T.StructField("batch_date", T.DateType())]
+        by_day = spark.read.schema(T.StructType([*SILVER_SCHEMA.fields, *added])).parquet(stored)
         # One entry per day of the history.
-        for day in sorted(str(r[0]) for r in valid.select("batch_date").distinct().collect()):
-            latest = latest_per_key(valid.where(F.col("batch_date") == day), "event_id", ["window_start", "window_end"])
-            merge_into_silver(spark, latest, path, batch=day, stream="days", feed=day)
+        days = by_day.groupBy("batch_date").agg(F.sum("readings"), F.count(F.lit(1))).collect()
+        for day, *_ in sorted(days):
+            latest = by_day.where(F.col("batch_date") == F.lit(day))
+            merge_into_silver(spark, latest, path, batch=str(day), stream="days", feed=str(day), stored=True)
     finally:
-        valid.unpersist()
+        remove_folder(spark, stored)
+    return sorted(tuple(d) for d in days)
+
+
+def latest_by_day(bronze: DataFrame) -> DataFrame:
+    """Silver rows of every key's latest valid reading of each UTC fetch day, with that day's ``readings`` of it."""
+    valid = valid_readings(bronze).withColumn("batch_date", F.to_date("fetched_at_ts"))
+    latest = F.max(F.struct(*ORDER_COLUMNS, "window_start", "window_end")).alias("r")
+    found = valid.groupBy("batch_date", "event_id").agg(latest, F.count(F.lit(1)).alias("readings"))
+    rows = found.select("batch_date", "event_id", "readings", "r.*").withColumn("window_date", F.to_date("window_start"))
+    return rows.select(*SILVER_COLUMNS, "readings", "batch_date")
 
 
 def round_trip(state: DataFrame) -> DataFrame:

@@ -30,11 +30,11 @@ import uuid
 from collections import defaultdict
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridrev.functions.times import parse_utc
-from gridrev.operators.readings import latest_per_key
+from gridrev.operators.readings import ORDER_COLUMNS, latest_per_key
 from gridrev.schemas import READING_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA
 from gridrev.sources.tables import child_names, path_exists, read_note, remove_folder, write_note
 
@@ -143,14 +143,16 @@ def merge_into_silver(
     batch: str | None = None,
     stream: str = "batches",
     feed: str | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """Upsert a batch of latest readings into Silver at ``path``, creating it when absent.
 
     A caller that may replay a batch names it with ``batch``, and with ``stream`` the
     sequence of batches it belongs to; a replay changes nothing.  With ``feed``, what the
     batch inserted and replaced is also written to the table's change feed under that
-    name.  Returns the rows of the touched dates as stored.  A batch without rows changes
-    nothing.
+    name.  ``stored`` says that ``latest`` is read from a table; any other batch is stored
+    for the time of the merge, since it is read more than once.  Returns the rows of the
+    touched dates as stored.  A batch without rows changes nothing.
     """
     with turns[path.rstrip("/")]:
         staged = Staging(spark, path)
@@ -159,7 +161,7 @@ def merge_into_silver(
         if dates is None:
             if not staged.is_complete(mine):
                 staged.finish_others(mine)
-                if not _stage(spark, latest, path, newer_wins, staged.folder(mine), feed):
+                if not _stage(spark, latest, path, newer_wins, staged.folder(mine), feed, stored):
                     return silver_rows(spark, path).limit(0)
             dates = staged.apply(mine)
             if staged.finish_others(mine):  # these came after the batch that is replayed here
@@ -171,40 +173,63 @@ def merge_into_silver(
     return silver_rows(spark, path).where(F.col("window_date").isin(dates))
 
 
-def _stage(spark: SparkSession, latest: DataFrame, path: str, newer_wins: bool, folder: str, feed: str | None) -> bool:
+def _stage(
+    spark: SparkSession, latest: DataFrame, path: str, newer_wins: bool, folder: str, feed: str | None, stored: bool
+) -> bool:
     """Write what the batch makes of the dates it touches to its staging folder; False if it has no rows."""
-    rows = to_silver_rows(latest).persist()
+    rows, updates = to_silver_rows(latest), f"{path.rstrip('/')}_updates-{uuid.uuid4().hex}"
     try:
-        new, left, known = touched_dates(rows, key_index(spark, path))
+        if not stored:
+            rows.write.parquet(updates)
+            rows = spark.read.schema(SILVER_SCHEMA).parquet(updates)
+        new, left, _ = touched_dates(rows, key_index(spark, path))
         if not new:
             return False
         target = read_silver(spark, path).where(F.col("window_date").isin(new | left))
-        merged = upsert(target, rows, newer_wins=newer_wins)
-        if feed is not None:
-            changes = changed_rows(target, merged).withColumn("batch", F.lit(feed))
-            changes.write.mode("overwrite").parquet(f"{folder}/changes")
+        merged = merged_rows(target, rows, newer_wins, with_replaced=feed is not None)
         if left:
             # A row without a key keeps the date in what is written, even if all its keys moved away.
             days = spark.createDataFrame([(d,) for d in left], "window_date date")
             merged = merged.unionByName(days, allowMissingColumns=True)
-        add_to_key_index(rows.join(known, ["event_id", "window_date"], "left_anti"), path)
         write_note(spark, f"{folder}/dates", " ".join(sorted(str(d) for d in new | left)))
+        if feed is not None:
+            write_note(spark, f"{folder}/feed", feed)
         merged.write.mode("overwrite").parquet(f"{folder}/rows")
     finally:
-        rows.unpersist()
+        if not stored:
+            remove_folder(spark, updates)
     return True
 
 
-def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Keys that differ between two states of a table: ``change``, the new row, and the old one as ``old_<column>``."""
+def merged_rows(target: DataFrame, updates: DataFrame, newer_wins: bool, with_replaced: bool) -> DataFrame:
+    """``upsert`` of Silver rows by the same rules, in one pass that also tells what it did.
+
+    ``placed`` marks keys that are new on their date.  With ``with_replaced``, ``change``
+    is insert or update where a row differs from before, and ``replaced`` is the old row.
+    """
+    keys = Window.partitionBy("event_id")
+    latest_first = [F.col(c).desc_nulls_last() for c in ORDER_COLUMNS] + [F.col("_update").asc()]
+    order = keys.orderBy(*(latest_first if newer_wins else [F.col("_update").desc()]))
+    both = target.withColumn("_update", F.lit(False)).unionByName(updates.withColumn("_update", F.lit(True)))
+    old = F.struct(*(SILVER_COLUMNS if with_replaced else ["window_date"]))
+    ranked = both.select(
+        "*", F.row_number().over(order).alias("_rank"), F.lead(old).over(order).alias("_old"), F.first("_update").over(order).alias("_updated")
+    )
+    kept = ranked.where((F.col("_rank") == 1) if newer_wins else (F.col("_update") | ~F.col("_updated")))
+    is_new = F.col("_old").isNull()
+    placed = F.col("_update") & (is_new | (F.col("_old.window_date") != F.col("window_date")))
+    columns = [*SILVER_COLUMNS, placed.alias("placed")]
+    if with_replaced:
+        differs = F.col("_update") & ~F.struct(*SILVER_COLUMNS).eqNullSafe(F.col("_old"))
+        columns += [F.when(differs, F.when(is_new, "insert").otherwise("update")).alias("change"), F.col("_old").alias("replaced")]
+    return kept.select(*columns)
+
+
+def changed_rows(staged: DataFrame) -> DataFrame:
+    """Keys that a merge changed: ``change``, the new row, and the replaced one as ``old_<column>``."""
     columns = [c for c in READING_COLUMNS if c != "event_id"]
-    old = before.select("event_id", *[F.col(c).alias(f"old_{c}") for c in columns], F.lit(True).alias("known"))
-    same = F.lit(True)
-    for c in columns:
-        same = same & F.col(c).eqNullSafe(F.col(f"old_{c}"))
-    both = after.select(*READING_COLUMNS).join(old, "event_id", "left").where(F.col("known").isNull() | ~same)
-    change = F.when(F.col("known"), "update").otherwise("insert").alias("change")
-    return both.select("event_id", change, *columns, *[f"old_{c}" for c in columns])
+    old = [F.col(f"replaced.{c}").alias(f"old_{c}") for c in columns]
+    return staged.where(F.col("change").isNotNull()).select("event_id", "change", *columns, *old)
 
 
 def read_changes(spark: SparkSession, path: str) -> DataFrame:
@@ -212,7 +237,7 @@ def read_changes(spark: SparkSession, path: str) -> DataFrame:
     feed = f"{path.rstrip('/')}_changes"
     if not path_exists(spark, feed):
         none = spark.createDataFrame([], SILVER_SCHEMA)
-        return changed_rows(none, none).withColumn("batch", F.lit("")).limit(0)
+        return changed_rows(merged_rows(none, none, True, with_replaced=True)).withColumn("batch", F.lit(""))
     return spark.read.option("recursiveFileLookup", "true").parquet(feed)
 
 
@@ -251,10 +276,12 @@ class Staging:
 
     def apply(self, name: str) -> list[str]:
         """Replace the dates of a complete batch in Silver; doing it twice changes nothing."""
-        staged = self.spark.read.schema(SILVER_SCHEMA).parquet(f"{self.folder(name)}/rows")
-        write_partitions(staged, self.path)
-        if path_exists(self.spark, f"{self.folder(name)}/changes"):
-            changes = self.spark.read.parquet(f"{self.folder(name)}/changes")
+        staged = self.spark.read.parquet(f"{self.folder(name)}/rows")
+        add_to_key_index(staged.where("placed"), self.path)
+        write_partitions(staged.select(*SILVER_COLUMNS), self.path)
+        feed = read_note(self.spark, f"{self.folder(name)}/feed")
+        if feed is not None:
+            changes = changed_rows(staged).withColumn("batch", F.lit(feed))
             changes.write.mode("overwrite").parquet(f"{self.path}_changes/{name}")
         dates = read_note(self.spark, f"{self.folder(name)}/dates").split()
         write_note(self.spark, f"{self.folder(name)}/applied", " ".join(dates))
@@ -269,8 +296,7 @@ class Staging:
 
     def retire(self, name: str) -> None:
         """Keep only the marker of an applied batch, since a later one may have changed its dates."""
-        for part in ("rows", "changes"):
-            remove_folder(self.spark, f"{self.folder(name)}/{part}")
+        remove_folder(self.spark, f"{self.folder(name)}/rows")
 
     def retire_others(self, name: str, keep_notes: bool) -> None:
         stream = name.split("/")[0]

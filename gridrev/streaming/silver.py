@@ -54,7 +54,7 @@ def silver_batch(
                     .parquet(quarantine_path)
                 )
             valid = rows.where(F.col("reason").isNull())
-            latest = latest_per_key(valid)
+            latest = latest_per_key(valid, "event_id", ["window_start", "window_end"])
             merged = merge_into_silver(spark, latest, silver_path, newer_wins, f"batch-{batch_id}", stream)
             if after_merge is not None:
                 after_merge(merged, batch_id)

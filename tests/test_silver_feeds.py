@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridrev.functions.codec import json_value
 from gridrev.functions.times import parse_utc
-from gridrev.operators import repair, retention, upsert
+from gridrev.operators import changes, repair, retention, upsert
 from gridrev.operators.changes import bronze_latest, load_by_day
 from gridrev.operators.readings import latest_per_key, valid_readings
 from gridrev.operators.upsert import create_silver, merge_into_silver, read_changes, read_silver
@@ -133,6 +133,21 @@ def test_change_feed_rebuilds_silver_and_survives_a_stop(spark, readings, tmp_pa
         assert keys(spark, silver) == state
 
 
+@pytest.mark.parametrize("job", [load_by_day])
+def test_each_day_reads_only_its_own_readings(spark, readings, tmp_path, monkeypatch, job):
+    plans, merge = [], changes.merge_into_silver
+
+    def seen(session, latest, *args, **kwargs):
+        plans.append(latest._jdf.queryExecution().executedPlan().toString())
+        return merge(session, latest, *args, **kwargs)
+
+    monkeypatch.setattr(changes, "merge_into_silver", seen)
+    job(spark, readings([reading(event_id=f"k{d}", fetched_at=stamp(d)) for d in (1, 2)]), str(tmp_path / "silver"))
+    assert len(plans) == 2 and all("PartitionFilters: [isnotnull(batch_date" in p for p in plans)
+    assert set(keys(spark, str(tmp_path / "silver"))) == {"k1", "k2"}
+    assert os.listdir(tmp_path) and not [n for n in os.listdir(tmp_path) if "_days-" in n or "_updates-" in n]
+
+
 def test_repair_goes_on_after_a_stop(spark, readings, tmp_path, monkeypatch):
     days = [f"2026-02-{d:02d}T10:00Z" for d in range(1, 7)]
     bronze = readings([reading(event_id=f"k{i}", from_ts=d, actual=float(i)) for i, d in enumerate(days)])
