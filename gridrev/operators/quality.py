@@ -146,18 +146,18 @@ def freshness_by_scope(bronze: DataFrame) -> DataFrame:
     )
 
 
-def approx_windows_per_day(bronze: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_windows_per_day(bronze: DataFrame, log2_registers: int = 14) -> DataFrame:
     """Per series and UTC day of window start: exact readings and an approximate count of windows.
 
-    A HyperLogLog++ sketch per group, merged partially before the shuffle.
-    Spark's sketch errs by a window or two even at small counts, so the
-    default precision (64K registers, about 52 KB per group) keeps the
-    relative error within a few percent; lower it for very many groups.
+    A HyperLogLog sketch per group, merged partially before the shuffle.  It
+    lists its keys while they are few, so a usual day of 48 windows takes some
+    hundred bytes.  A large group takes 16 KB at the default precision, with a
+    standard error of 0.8 percent.
     """
     v = valid_readings(bronze).withColumn("window_date", F.to_date("window_start"))
     return v.groupBy("scope", "window_date").agg(
         F.count(F.lit(1)).alias("readings"),
-        F.approx_count_distinct("event_id", rsd).cast("double").alias("windows_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("event_id", log2_registers)).cast("double").alias("windows_estimate"),
     )
 
 

@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from gridrev.operators.quality import message_readings
+from gridrev.operators.quality import approx_windows_per_day, message_readings
 from gridrev.operators.readings import valid_readings
 from gridrev.plans import forecast, quality
 from tests.conftest import data_root
@@ -77,3 +77,13 @@ def test_windows_per_day_estimate_within_five_percent(spark):
         g = got[(r.scope, r.window_date)]
         assert g.readings == r.readings
         assert abs(g.windows_estimate - r.windows) <= 0.05 * r.windows
+
+
+def test_windows_of_usual_days_are_counted_exactly(spark):
+    """A small group's sketch holds its keys themselves, not a full set of registers."""
+    rows = spark.range(300 * 48).selectExpr(
+        "concat('k', id) AS event_id", "'2026-02-05T10:00Z' AS from_ts", "'2026-02-05T10:30Z' AS to_ts",
+        "'2026-02-05T11:00:00Z' AS fetched_at", "concat('made-up-', id % 300) AS scope",
+    )
+    found = approx_windows_per_day(rows).collect()
+    assert len(found) == 300 and {(r.readings, r.windows_estimate) for r in found} == {(48, 48.0)}
