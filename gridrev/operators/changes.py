@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from gridrev.functions.codec import encode_value, with_reading
 from gridrev.operators.readings import ORDER_COLUMNS, latest_per_key, valid_readings
-from gridrev.operators.upsert import merge_into_silver, read_silver, upsert, write_partitions
+from gridrev.operators.upsert import merge_into_silver, read_changes, upsert, write_partitions
 from gridrev.schemas import READING_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA, STATE_COLUMNS
 from gridrev.sources.tables import remove_folder
 
@@ -78,23 +78,17 @@ def replay_by_day(spark: SparkSession, bronze: DataFrame, path: str) -> DataFram
     """Apply Bronze to an empty Silver at ``path`` one UTC fetch day at a time, and record its growth.
 
     Per batch date: valid readings, keys first seen that day (inserted), keys
-    seen before and present again (updated), and Silver's rows after it.  All
-    figures but the readings are counted on the Silver table itself.
+    seen before and present again (updated), and Silver's rows after it.  The
+    inserted keys are counted on the change feed that the merges write.
     """
-    valid = valid_readings(bronze).withColumn("batch_date", F.to_date("fetched_at_ts")).persist()
-    try:
-        # One entry per day of the history.
-        days = sorted((r["batch_date"], r["count"]) for r in valid.groupBy("batch_date").count().collect())
-        growth, before = [], 0
-        for day, readings in days:
-            latest = latest_per_key(valid.where(F.col("batch_date") == F.lit(day)), "event_id", ["window_start", "window_end"]).persist()
-            merge_into_silver(spark, latest, path)
-            keys, after = latest.count(), read_silver(spark, path).count()
-            growth.append((day, readings, after - before, keys - (after - before), after))
-            before = after
-            latest.unpersist()
-    finally:
-        valid.unpersist()
+    days = load_by_day(spark, bronze, path)
+    inserts = read_changes(spark, path).where("change = 'insert'").groupBy("batch").count()
+    inserted = {r["batch"]: r["count"] for r in inserts.collect()}
+    growth, after = [], 0
+    for day, readings, keys in days:
+        new = inserted.get(str(day), 0)
+        after += new
+        growth.append((day, readings, new, keys - new, after))
     columns = "batch_date date, readings bigint, inserted bigint, updated bigint, silver_rows bigint"
     return spark.createDataFrame(growth, columns)
 

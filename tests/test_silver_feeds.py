@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gridrev.functions.codec import json_value
 from gridrev.functions.times import parse_utc
 from gridrev.operators import changes, repair, retention, upsert
-from gridrev.operators.changes import bronze_latest, load_by_day
+from gridrev.operators.changes import bronze_latest, load_by_day, replay_by_day
 from gridrev.operators.readings import latest_per_key, valid_readings
 from gridrev.operators.upsert import create_silver, merge_into_silver, read_changes, read_silver
 from gridrev.plans import tables
@@ -133,7 +133,7 @@ def test_change_feed_rebuilds_silver_and_survives_a_stop(spark, readings, tmp_pa
         assert keys(spark, silver) == state
 
 
-@pytest.mark.parametrize("job", [load_by_day])
+@pytest.mark.parametrize("job", [load_by_day, replay_by_day])
 def test_each_day_reads_only_its_own_readings(spark, readings, tmp_path, monkeypatch, job):
     plans, merge = [], changes.merge_into_silver
 
