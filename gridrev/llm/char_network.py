@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from copy import deepcopy
+
 import numpy as np
 
 # Character classes the network sees; anything else is the last class, and padding is all zeros.
 CLASSES = ["abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ", "0123456789", " \t\n\r", "\"'`", "=:", "+/_-.", "<>()[]{},;@"]
 SPAN = 5  # characters a filter covers
+LEARNED = ["kernel", "bias", "out", "constant"]
 
 
 def encode(texts: list[str], inside: list[tuple[int, int]], width: int) -> np.ndarray:
@@ -42,15 +45,18 @@ class CharNetwork:
     def raw(self, x: np.ndarray) -> np.ndarray:
         return self.respond(x)[2] @ self.out + self.constant
 
+    def calibrated(self, raw: np.ndarray) -> np.ndarray:
+        """Probabilities of raw outputs."""
+        return 1 / (1 + np.exp(-np.clip(self.slope * raw + self.shift, -30, 30)))
+
     def probability(self, x: np.ndarray) -> np.ndarray:
         """Calibrated probabilities."""
-        return 1 / (1 + np.exp(-np.clip(self.slope * self.raw(x) + self.shift, -30, 30)))
+        return self.calibrated(self.raw(x))
 
     def fit(self, x: np.ndarray, y: np.ndarray, epochs: int = 25, rate: float = 0.02, batch: int = 64) -> None:
         """Minimise the cross-entropy with Adam."""
-        names = ["kernel", "bias", "out", "constant"]
-        first = {n: np.zeros_like(getattr(self, n)) for n in names}
-        second = {n: np.zeros_like(getattr(self, n)) for n in names}
+        first = {n: np.zeros_like(getattr(self, n)) for n in LEARNED}
+        second = {n: np.zeros_like(getattr(self, n)) for n in LEARNED}
         step = 0
         for _ in range(epochs):
             for rows in np.array_split(self.random.permutation(len(x)), max(1, len(x) // batch)):
@@ -65,16 +71,28 @@ class CharNetwork:
                     "constant": error.sum(),
                 }
                 step += 1
-                for n in names:
+                for n in LEARNED:
                     first[n] = 0.9 * first[n] + 0.1 * slopes[n]
                     second[n] = 0.999 * second[n] + 0.001 * slopes[n] ** 2
                     scale = np.sqrt(second[n] / (1 - 0.999**step)) + 1e-8
                     setattr(self, n, (getattr(self, n) - rate * first[n] / (1 - 0.9**step) / scale).astype(np.float32))
 
-    def calibrate(self, x: np.ndarray, y: np.ndarray) -> None:
-        """Fit the two numbers that turn raw outputs into probabilities."""
-        raw = self.raw(x).astype(np.float64)
+    def weights(self) -> np.ndarray:
+        """All that ``fit`` learns, in one row."""
+        return np.concatenate([np.ravel(getattr(self, n)) for n in LEARNED])
+
+    def with_weights(self, weights: np.ndarray) -> CharNetwork:
+        """A copy of this network with other ``weights``."""
+        other, at = deepcopy(self), 0
+        for n in LEARNED:
+            old = getattr(self, n)
+            setattr(other, n, np.asarray(weights[at : at + old.size], dtype=np.float32).reshape(old.shape))
+            at += old.size
+        return other
+
+    def calibrate(self, raw: np.ndarray, y: np.ndarray, times: np.ndarray) -> None:
+        """Fit the two numbers that turn raw outputs, each seen so many ``times``, into probabilities."""
         for _ in range(200):
-            error = 1 / (1 + np.exp(-np.clip(self.slope * raw + self.shift, -30, 30))) - y
-            self.slope = max(0.01, self.slope - 0.05 * float(np.mean(error * raw)))
-            self.shift -= 0.05 * float(np.mean(error))
+            error = self.calibrated(raw) - y
+            self.slope = max(0.01, self.slope - 0.05 * float(np.average(error * raw, weights=times)))
+            self.shift -= 0.05 * float(np.average(error, weights=times))
