@@ -40,27 +40,22 @@ def silver_batch(
         if batch.isEmpty():
             return
         stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
+        # Parsed once for the quarantine and once for Silver, which takes less time and memory than to cache the batch.
         rows = with_quarantine_reason(batch.select(*READING_COLUMNS))
         if quarantine_path:
-            rows = rows.persist()  # read twice: quarantine write, then Silver
-        try:
-            if quarantine_path:
-                (
-                    rows.where(F.col("reason").isNotNull())
-                    .select(*READING_COLUMNS, "reason", F.lit(stream).alias("stream"), F.lit(batch_id).alias("batch_id"))
-                    .write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy("stream", "batch_id")
-                    .parquet(quarantine_path)
-                )
-            valid = rows.where(F.col("reason").isNull())
-            latest = latest_per_key(valid, "event_id", ["window_start", "window_end"])
-            merged = merge_into_silver(spark, latest, silver_path, newer_wins, f"batch-{batch_id}", stream)
-            if after_merge is not None:
-                after_merge(merged, batch_id)
-        finally:
-            if quarantine_path:
-                rows.unpersist()
+            (
+                rows.where(F.col("reason").isNotNull())
+                .select(*READING_COLUMNS, "reason", F.lit(stream).alias("stream"), F.lit(batch_id).alias("batch_id"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("stream", "batch_id")
+                .parquet(quarantine_path)
+            )
+        valid = rows.where(F.col("reason").isNull())
+        latest = latest_per_key(valid, "event_id", ["window_start", "window_end"])
+        merged = merge_into_silver(spark, latest, silver_path, newer_wins, f"batch-{batch_id}", stream)
+        if after_merge is not None:
+            after_merge(merged, batch_id)
 
     return apply
 

@@ -73,6 +73,16 @@ def test_replayed_batch_changes_nothing(spark, tmp_path, readings):
     assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 1
 
 
+def test_batch_is_not_cached_while_it_is_merged(spark, tmp_path, readings):
+    cached = lambda: set(spark.sparkContext._jsc.getPersistentRDDs())
+    before, during = cached(), []
+    apply = silver_batch(
+        spark, str(tmp_path / "silver"), str(tmp_path / "quarantine"), after_merge=lambda *_: during.append(cached() - before)
+    )
+    apply(readings([reading(event_id="a"), reading(event_id="b", from_ts="junk")]), 0)
+    assert during == [set()]
+
+
 def test_last_batch_wins_lets_a_stale_batch_overwrite(spark, tmp_path, readings):
     newer = readings([reading(event_id="a", actual=137.0, fetched_at="2026-02-05T20:59:00Z")])
     older = readings([reading(event_id="a", actual=143.0, fetched_at="2026-02-05T20:31:00Z")])
